@@ -25,7 +25,7 @@ def utc_day_of_epoch(seconds: Column) -> Column:
 
 
 def _day(text: Column, pattern: str, fmt: str) -> Column:
-    return F.when(text.rlike(pattern), F.try_to_date(text, F.lit(fmt)))
+    return F.when(text.rlike(pattern), F.try_to_date(text, fmt))
 
 
 def parse_vendor_date(col: Column) -> Column:
@@ -45,6 +45,6 @@ def parse_regulator_date(col: Column) -> Column:
     return F.coalesce(
         _day(text, _ISO_DAY, "yyyy-MM-dd"),
         _day(text, _BR_DAY, "dd/MM/yyyy"),
-        F.when(text.rlike(_BR_MONTH), F.try_to_date(F.concat(F.lit("01/"), text), F.lit("dd/MM/yyyy"))),
-        F.when(text.rlike(_ISO_MONTH), F.try_to_date(F.concat(text, F.lit("-01")), F.lit("yyyy-MM-dd"))),
+        F.when(text.rlike(_BR_MONTH), F.try_to_date(F.concat(F.lit("01/"), text), "dd/MM/yyyy")),
+        F.when(text.rlike(_ISO_MONTH), F.try_to_date(F.concat(text, F.lit("-01")), "yyyy-MM-dd")),
     )

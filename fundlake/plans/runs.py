@@ -180,3 +180,152 @@ def screen_funds(spark: SparkSession, folder: str) -> DataFrame:
     ty = metrics.trailing_yields(rq, rd, AS_OF)
     universe = fl.select("ticker").distinct()
     return serving.screen_funds(ty.join(universe, "ticker", "left_semi"), 0.05, 10)
+
+
+# -- vendor responses -----------------------------------------------------
+
+def clean_identifiers(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.sources import vendor
+
+    (qr,) = _tables(spark, folder, "quote_responses")
+    return vendor.clean_identifiers(qr)
+
+
+def scan_fund_list(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.sources import vendor
+
+    (fl,) = _tables(spark, folder, "fund_list_responses")
+    return vendor.scan_fund_list(fl).select("response_id", "position", "ticker", "name", "segment", "mandate", "listed", "ingested_at")
+
+
+def classify_vendor_funds(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.sources import vendor
+
+    (fl,) = _tables(spark, folder, "fund_list_responses")
+    return vendor.classify_vendor_funds(fl)
+
+
+def scan_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.sources import vendor
+
+    (qr,) = _tables(spark, folder, "quote_responses")
+    return vendor.scan_price_history(qr)
+
+
+def scan_distributions(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.sources import vendor
+
+    (qr,) = _tables(spark, folder, "quote_responses")
+    return vendor.scan_distributions(qr)
+
+
+def scan_fundamentals(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.sources import vendor
+
+    (qr,) = _tables(spark, folder, "quote_responses")
+    return vendor.scan_fundamentals(qr)
+
+
+def clean_dates(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.sources import vendor
+
+    (qr,) = _tables(spark, folder, "quote_responses")
+    return vendor.clean_dates(qr)
+
+
+# -- exchange files -------------------------------------------------------
+
+def scan_fixed_width_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.sources import exchange
+
+    (el,) = _tables(spark, folder, "exchange_lines")
+    return exchange.scan_fixed_width_quotes(el)
+
+
+def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.sources import exchange
+
+    (el,) = _tables(spark, folder, "exchange_lines")
+    return exchange.quarantine_rejects(el)
+
+
+def reconcile_exchange_prices(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.sources import exchange
+
+    rq, el = _tables(spark, folder, "raw_quotes", "exchange_lines")
+    return exchange.reconcile_exchange_prices(canon.canon_prices(rq), el)
+
+
+# -- regulator filings ----------------------------------------------------
+
+def scan_zipped_csv(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.sources import regulator
+
+    (fa,) = _tables(spark, folder, "filing_archives")
+    return regulator.scan_zipped_csv(fa)
+
+
+def conform_headers(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.sources import regulator
+
+    (fa,) = _tables(spark, folder, "filing_archives")
+    rows = regulator.conform_headers(regulator.scan_members(fa).where(F.col("row_number") >= 2))
+    fields = list(regulator.KEY_ALIASES) + list(regulator.MONTHLY_ALIASES)
+    return rows.select("archive_id", "member", "row_number", "section", *fields)
+
+
+def scan_fund_registry(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.sources import regulator
+
+    (fa,) = _tables(spark, folder, "filing_archives")
+    return regulator.scan_fund_registry(fa)
+
+
+def classify_regulator_funds(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.sources import regulator
+
+    (fa,) = _tables(spark, folder, "filing_archives")
+    return regulator.classify_regulator_funds(fa)
+
+
+def scan_property_vacancy(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.sources import regulator
+
+    (fa,) = _tables(spark, folder, "filing_archives")
+    return regulator.scan_property_vacancy(fa)
+
+
+def clean_locale_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.sources import regulator
+
+    (fa,) = _tables(spark, folder, "filing_archives")
+    return regulator.clean_locale_numbers(fa)
+
+
+def quarantine_filing_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.sources import regulator
+
+    (fa,) = _tables(spark, folder, "filing_archives")
+    return regulator.quarantine_filing_rejects(fa)
+
+
+def consolidate_filings(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.sources import regulator
+
+    (fa,) = _tables(spark, folder, "filing_archives")
+    return regulator.consolidate_filings(fa)
+
+
+def attach_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.sources import regulator
+
+    (fa,) = _tables(spark, folder, "filing_archives")
+    return regulator.attach_lineage(fa)
+
+
+def bridge_isin_to_ticker(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.functions import ticker_from_isin
+
+    (rf,) = _tables(spark, folder, "raw_filings")
+    isins = rf.select("isin").distinct()
+    return isins.select("isin", ticker_from_isin(F.col("isin")).alias("isin_ticker"))
