@@ -329,3 +329,226 @@ def bridge_isin_to_ticker(spark: SparkSession, folder: str) -> DataFrame:
     (rf,) = _tables(spark, folder, "raw_filings")
     isins = rf.select("isin").distinct()
     return isins.select("isin", ticker_from_isin(F.col("isin")).alias("isin_ticker"))
+
+
+# -- universe ---------------------------------------------------------------
+
+def build_universe(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.operators import universe
+
+    pages, rf = _tables(spark, folder, "fund_list_responses", "raw_filings")
+    return universe.build_universe(pages, rf, UNIVERSE_YEAR)
+
+
+def universe_stats(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.operators import universe
+
+    pages, rf = _tables(spark, folder, "fund_list_responses", "raw_filings")
+    return universe.universe_stats(pages, rf, UNIVERSE_YEAR)
+
+
+def coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.operators import universe
+
+    pages, rf = _tables(spark, folder, "fund_list_responses", "raw_filings")
+    return universe.coverage_report(pages, rf, UNIVERSE_YEAR)
+
+
+# -- landing, export and jobs ---------------------------------------------
+
+# Parameters of the standard published dataset.
+PUBLISH_VERSION = "2026-06-30"
+PUBLISH_RUN_ID = "r-20260630"
+MIN_FUNDS = 100
+MAX_LAG_DAYS = 3
+FILING_MONTH = "2025-06"
+PRICE_WINDOW = (dt.date(2024, 6, 30), dt.date(2026, 6, 30))
+
+
+def _lake(spark: SparkSession, folder: str, label: str):
+    from fundlake.sinks.lake import Lake
+
+    return Lake.fresh(spark, label, history=folder)
+
+
+def land_raw(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake import schemas
+    from fundlake.operators import landing
+
+    lake = _lake(spark, folder, "land-raw")
+    (qr,) = _tables(spark, folder, "quote_responses")
+    lake.append_raw("raw_quotes", landing.price_rows(qr))
+    return lake.read_raw("raw_quotes", schemas.RAW_QUOTES)
+
+
+def land_retry_safe(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake import schemas
+    from fundlake.operators import landing
+
+    lake = _lake(spark, folder, "land-retry")
+    (qr,) = _tables(spark, folder, "quote_responses")
+    batch = landing.price_rows(qr)
+    new = landing.not_yet_landed(batch, lake.read_raw("raw_quotes", schemas.RAW_QUOTES), landing.QUOTE_IDENTITY)
+    lake.append_raw("raw_quotes", new)
+    return lake.read_raw("raw_quotes", schemas.RAW_QUOTES)
+
+
+def land_vendor_distributions(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake import schemas
+    from fundlake.plans import refresh
+
+    lake = _lake(spark, folder, "land-dist")
+    (qr,) = _tables(spark, folder, "quote_responses")
+    refresh.land_responses(lake, qr, "dividends")
+    return lake.read_raw("raw_distributions", schemas.RAW_DISTRIBUTIONS)
+
+
+def land_vendor_fundamentals(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake import schemas
+    from fundlake.plans import refresh
+
+    lake = _lake(spark, folder, "land-fund")
+    (qr,) = _tables(spark, folder, "quote_responses")
+    refresh.land_responses(lake, qr, "fundamentals")
+    return lake.read_raw("raw_fundamentals", schemas.RAW_FUNDAMENTALS)
+
+
+def land_regulator_filings(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake import schemas
+    from fundlake.plans import refresh
+
+    lake = _lake(spark, folder, "land-filings")
+    (fa,) = _tables(spark, folder, "filing_archives")
+    refresh.land_filings(lake, fa, RUN_TS)
+    return lake.read_raw("raw_filings", schemas.RAW_FILINGS)
+
+
+def backfill_exchange_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake import schemas
+    from fundlake.sources import exchange
+
+    lake = _lake(spark, folder, "backfill")
+    (el,) = _tables(spark, folder, "exchange_lines")
+    lake.append_raw("raw_quotes", exchange.backfill_rows(el, RUN_TS))
+    exchange.rejected_lines(el).write.mode("overwrite").parquet(lake.path("rejects", "exchange_lines"))
+    return lake.read_raw("raw_quotes", schemas.RAW_QUOTES)
+
+
+def refresh_universe(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake import schemas
+    from fundlake.operators import universe
+    from fundlake.plans import refresh
+
+    lake = _lake(spark, folder, "universe")
+    pages, rf = _tables(spark, folder, "fund_list_responses", "raw_filings")
+    universe.universe_stats(pages, rf, UNIVERSE_YEAR).write.mode("overwrite").json(lake.path("reports", "universe_stats"))
+    refresh.land_universe(lake, universe.build_universe(pages, rf, UNIVERSE_YEAR), RUN_TS)
+    return lake.read_raw("raw_fund_list", schemas.RAW_FUND_LIST)
+
+
+def filter_price_window(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.operators import landing
+
+    rq, fl = _tables(spark, folder, "raw_quotes", "raw_fund_list")
+    return landing.filter_price_window(rq, fl.select("ticker"), *PRICE_WINDOW)
+
+
+def filter_reference_month(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.operators import landing
+
+    (rf,) = _tables(spark, folder, "raw_filings")
+    return landing.filter_reference_month(rf, FILING_MONTH).select("cnpj", "ticker", "reference_month", "equity_total", "ingested_at")
+
+
+def evolve_schema(spark: SparkSession, folder: str) -> DataFrame:
+    from pyspark.sql import types as T
+
+    from fundlake.operators.schema import evolve_schema as evolve
+    from fundlake.operators.schema import with_added_columns
+
+    (fu,) = _tables(spark, folder, "raw_fundamentals")
+    target = with_added_columns(fu.schema, T.StructField("currency", T.StringType()), T.StructField("dividend_yield", T.DoubleType()))
+    return evolve(fu, target)
+
+
+def _raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    names = ["raw_fund_list", "raw_quotes", "raw_distributions", "raw_fundamentals", "raw_filings"]
+    return dict(zip(names, _tables(spark, folder, *names)))
+
+
+def _serving(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    from fundlake.sinks import serving as serving_sink
+
+    c = serving_sink.canon_from_raw(_raw(spark, folder), AS_OF, RUN_TS)
+    return serving_sink.serving_tables(c["funds"], c["prices"], c["distributions"], c["fundamentals"], c["snapshots"])
+
+
+def export_serving(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.sinks import serving as serving_sink
+
+    lake = _lake(spark, folder, "export")
+    written = serving_sink.export_serving(spark, _serving(spark, folder), lake.path("serving"), RUN_TS, AS_OF)
+    return serving_sink.row_counts(written, serving_sink.SERVING_TABLES + serving_sink.EXTRA_TABLES)
+
+
+def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.operators import quality
+
+    return quality.check_constraints(_serving(spark, folder))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.operators import quality
+
+    return quality.dataset_manifest(_serving(spark, folder), PUBLISH_VERSION, PUBLISH_RUN_ID, RUN_TS)
+
+
+def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.operators import quality
+
+    fl, rq = _tables(spark, folder, "raw_fund_list", "raw_quotes")
+    return quality.quality_gate(fl, rq, AS_OF, MIN_FUNDS, MAX_LAG_DAYS)
+
+
+def publish_versioned(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.operators import quality
+    from fundlake.sinks import serving as serving_sink
+
+    lake = _lake(spark, folder, "publish")
+    dataset = serving_sink.export_serving(spark, _serving(spark, folder), lake.path("serving"), RUN_TS, AS_OF)
+    raw = _raw(spark, folder)
+    verdict = quality.quality_gate(raw["raw_fund_list"], raw["raw_quotes"], AS_OF, MIN_FUNDS, MAX_LAG_DAYS).first()
+    return serving_sink.publish_versioned(
+        spark, dataset, lake.path("published"), AS_OF.isoformat(), PUBLISH_RUN_ID, RUN_TS, bool(verdict["passed"])
+    )
+
+
+def transform_canon(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.plans import refresh
+
+    lake = _lake(spark, folder, "transform")
+    report = refresh.transform_canon(lake, AS_OF, RUN_TS)
+    return spark.createDataFrame([(s, r) for s, _, r, _ in report.stages], "stage string, rows bigint")
+
+
+def _settings(**kw):
+    from fundlake.plans.refresh import RunSettings
+
+    return RunSettings(as_of=AS_OF, run_ts=RUN_TS, universe_year=UNIVERSE_YEAR, min_funds=MIN_FUNDS,
+                       max_lag_days=MAX_LAG_DAYS, run_id=PUBLISH_RUN_ID, **kw)
+
+
+def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.plans import refresh
+
+    lake = _lake(spark, folder, "daily")
+    pages, qr = _tables(spark, folder, "fund_list_responses", "quote_responses")
+    return refresh.daily_refresh(lake, pages, qr, _settings()).to_frame(spark)
+
+
+def monthly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.plans import refresh
+
+    lake = _lake(spark, folder, "monthly")
+    fa, pages, qr = _tables(spark, folder, "filing_archives", "fund_list_responses", "quote_responses")
+    return refresh.monthly_refresh(lake, fa, pages, qr, _settings()).to_frame(spark)
