@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a side may have to be broadcast by :func:`broadcast_if_small`.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The row count is a one-row summary computed before planning the join; a
+    larger side is left to the planner (sort-merge, or adaptive broadcast
+    from runtime sizes).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fundlake.operators.joins import broadcast_if_small
+
 from fundlake.functions import (
     br_integer,
     br_number,
@@ -204,16 +206,13 @@ def _cell(cells: Column, pos: Column, trim: bool = True) -> Column:
     return trim_space(raw) if trim else raw
 
 
-def conform_headers(rows: DataFrame, aliases: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
-    """Rows with one trimmed text column per field (absent column or short row: '').
+def member_layout(header_rows: DataFrame, aliases: dict[str, tuple[str, ...]]) -> DataFrame:
+    """Per member: normalised header names, the section, and each field's column position.
 
-    Adds ``names`` (normalised headers), ``has_<field>`` flags telling whether
-    the file has a column for the field, and ``section``: the monthly section
-    named by an archive member's name, inferred from the columns for a loose
-    file, or 'imovel' for property members.
+    Computed once per file from its header row (row_number 1), so the cost
+    does not grow with the number of data rows.
     """
-    aliases = aliases or {**KEY_ALIASES, **MONTHLY_ALIASES}
-    named = rows.withColumn("names", F.transform("header", normalise_header))
+    named = header_rows.select("archive_id", "member", "loose", F.transform("header", normalise_header).alias("names"))
     pos = {f: _position(F.col("names"), a) for f, a in aliases.items()}
     low = F.lower(F.col("member"))
     by_name = F.lit("")
@@ -224,7 +223,7 @@ def conform_headers(rows: DataFrame, aliases: dict[str, tuple[str, ...]] | None
         present = None
         for f in fields:
             if f in pos:
-                p = pos[f].isNotNull()
+                p = F.col(f"pos_{f}").isNotNull()
                 present = p if present is None else (present | p)
         if present is not None:
             by_columns = F.when(present, F.lit(s)).otherwise(by_columns)
@@ -233,11 +232,26 @@ def conform_headers(rows: DataFrame, aliases: dict[str, tuple[str, ...]] | None
         .when(F.col("loose"), by_columns)
         .otherwise(by_name)
     )
-    return named.select(
-        "*",
-        section.alias("section"),
-        *[_cell(F.col("cells"), p).alias(f) for f, p in pos.items()],
-        *[p.isNotNull().alias(f"has_{f}") for f, p in pos.items()],
+    located = named.select("archive_id", "member", "loose", "names", *[p.alias(f"pos_{f}") for f, p in pos.items()])
+    return located.select("archive_id", "member", "names", section.alias("section"), *[f"pos_{f}" for f in pos])
+
+
+def conform_headers(rows: DataFrame, aliases: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+    """Rows with one trimmed text column per field (absent column or short row: '').
+
+    Adds ``names`` (normalised headers), ``has_<field>`` flags telling whether
+    the file has a column for the field, and ``section``: the monthly section
+    named by an archive member's name, inferred from the columns for a loose
+    file, or 'imovel' for property members.  The layout is computed per member
+    and joined back (broadcast when the member count is small).
+    """
+    aliases = aliases or {**KEY_ALIASES, **MONTHLY_ALIASES}
+    layout = broadcast_if_small(member_layout(rows.where(F.col("row_number") == 1), aliases))
+    j = rows.join(layout, ["archive_id", "member"], "inner")
+    return j.select(
+        *rows.columns, "names", "section",
+        *[_cell(F.col("cells"), F.col(f"pos_{f}")).alias(f) for f in aliases],
+        *[F.col(f"pos_{f}").isNotNull().alias(f"has_{f}") for f in aliases],
     )
 
 
@@ -331,8 +345,7 @@ def clean_locale_numbers(archives: DataFrame) -> DataFrame:
     conformed = conform_headers(members, aliases).where(F.col("row_number") >= 2)
 
     def cell(name: str) -> Column:
-        pos = _position(F.col("names"), aliases[name])
-        return F.try_element_at(F.col("cells"), pos)
+        return F.when(F.col(f"has_{name}"), F.col(name))
 
     return conformed.select(
         "archive_id", "member", "row_number",
@@ -387,55 +400,59 @@ def consolidate_filings(archives: DataFrame) -> DataFrame:
     ``assets_total`` is whichever of valor_ativo and total_investido comes first.
     """
     rows = keyed_rows(archives).where(~F.lower(F.col("member")).contains(PROPERTY_MARKER))
-    order = F.struct("archive_id", "member_position", "row_number")
-    rows = rows.withColumn("o", order).withColumn("audit", lineage())
     sec = F.col("section")
 
-    def from_section(field: str) -> Column:
-        sections = [s for s, fields in SECTION_FIELDS.items() if field in fields]
-        return sec.isin(*sections)
-
-    def first_text(field: str) -> Column:
-        return _first(F.col(field), F.col("o"), from_section(field) & (F.col(field) != ""))
-
-    def first_typed(field: str, typed: Column) -> Column:
-        return _first(typed, F.col("o"), from_section(field) & typed.isNotNull())
+    def in_section(field: str) -> Column:
+        return sec.isin(*[s for s, fields in SECTION_FIELDS.items() if field in fields])
 
+    numbers = {
+        "num_investors": br_integer, "equity_total": br_number, "shares_outstanding": br_number,
+        "nav_per_share": br_number, "dividend_yield_month": br_percentage, "amortization_month": br_percentage,
+        "vacancy_physical": br_percentage, "vacancy_financial": br_percentage, "real_estate_total": br_number,
+        "total_investido": br_number,
+    }
+    texts = ["name", "isin", "segment", "mandate", "administrator"]
     own_ticker = clean_ticker(F.col("ticker"))
-    is_geral = sec == "geral"
-    first_own = F.min(F.when(is_geral & is_valid_ticker(own_ticker), F.struct(F.col("o").alias("o"), own_ticker.alias("v"))))
-    first_isin = F.min(F.when(is_geral & (F.col("isin") != ""), F.struct(F.col("o").alias("o"), F.col("isin").alias("v"))))
-    assets_cell = F.when(sec == "complemento", br_number(F.col("valor_ativo"))).when(sec == "ativo_passivo", br_number(F.col("total_investido")))
-
-    agg = rows.groupBy(F.col("cnpj_id").alias("cnpj"), F.col("reference_date").alias("reference_month")).agg(
-        first_own.alias("own"),
-        first_isin.alias("first_isin"),
-        first_text("name").alias("name"),
-        first_text("isin").alias("isin"),
-        first_text("segment").alias("segment_text"),
-        first_text("mandate").alias("mandate_text"),
-        first_text("administrator").alias("administrator"),
-        _last(F.col("listed").isin("S", "s"), F.col("o"), is_geral & F.col("has_listed")).alias("listed"),
-        first_typed("num_investors", br_integer(F.col("num_investors"))).alias("num_investors"),
-        _first(assets_cell, F.col("o"), assets_cell.isNotNull()).alias("assets_total"),
-        first_typed("equity_total", br_number(F.col("equity_total"))).alias("equity_total"),
-        first_typed("shares_outstanding", br_number(F.col("shares_outstanding"))).alias("shares_outstanding"),
-        first_typed("nav_per_share", br_number(F.col("nav_per_share"))).alias("nav_per_share"),
-        first_typed("dividend_yield_month", br_percentage(F.col("dividend_yield_month"))).alias("dividend_yield_month"),
-        first_typed("amortization_month", br_percentage(F.col("amortization_month"))).alias("amortization_month"),
-        first_typed("vacancy_physical", br_percentage(F.col("vacancy_physical"))).alias("vacancy_physical"),
-        first_typed("vacancy_financial", br_percentage(F.col("vacancy_financial"))).alias("vacancy_financial"),
-        first_typed("real_estate_total", br_number(F.col("real_estate_total"))).alias("real_estate_total"),
-        first_typed("total_investido", br_number(F.col("total_investido"))).alias("financial_asset_total"),
-        *[_last(F.col("audit"), F.col("o"), sec == s).alias(f"audit_{s}") for s in MONTHLY_SECTIONS],
+    # Each cell is typed once per row; a value only counts when its section carries the field.
+    typed = rows.select(
+        F.col("cnpj_id").alias("cnpj"),
+        F.col("reference_date").alias("reference_month"),
+        sec.alias("section"),
+        F.struct("archive_id", "member_position", "row_number").alias("o"),
+        F.when((sec == "geral") & is_valid_ticker(own_ticker), own_ticker).alias("own_ticker"),
+        F.when((sec == "geral") & (F.col("isin") != ""), F.col("isin")).alias("any_isin"),
+        *[F.when(in_section(t) & (F.col(t) != ""), F.col(t)).alias(t) for t in texts],
+        F.when((sec == "geral") & F.col("has_listed"), F.col("listed").isin("S", "s")).alias("listed"),
+        *[F.when(in_section(f), fn(F.col(f))).alias(f) for f, fn in numbers.items()],
+        F.when(sec == "complemento", br_number(F.col("valor_ativo")))
+        .when(sec == "ativo_passivo", br_number(F.col("total_investido"))).alias("assets_total"),
+        F.to_json(lineage()).alias("audit"),
+    )
+    o = F.col("o")
+
+    def first(c: str) -> Column:
+        return _first(F.col(c), o, F.col(c).isNotNull())
+
+    agg = typed.groupBy("cnpj", "reference_month").agg(
+        F.min(F.when(F.col("own_ticker").isNotNull(), F.struct(o.alias("o"), F.col("own_ticker").alias("v")))).alias("own"),
+        F.min(F.when(F.col("any_isin").isNotNull(), F.struct(o.alias("o"), F.col("any_isin").alias("v")))).alias("first_isin"),
+        first("name").alias("name"),
+        first("isin").alias("isin"),
+        first("segment").alias("segment_text"),
+        first("mandate").alias("mandate_text"),
+        first("administrator").alias("administrator"),
+        _last(F.col("listed"), o, F.col("listed").isNotNull()).alias("listed"),
+        *[first(f).alias(f) for f in numbers if f != "total_investido"],
+        first("assets_total").alias("assets_total"),
+        first("total_investido").alias("financial_asset_total"),
+        *[_last(F.col("audit"), o, F.col("section") == s).alias(f"audit_{s}") for s in MONTHLY_SECTIONS],
     )
     isin_ticker = ticker_from_isin(F.col("first_isin.v"))
     isin_wins = (isin_ticker != "") & (F.col("own").isNull() | (F.col("first_isin.o") < F.col("own.o")))
     ticker = F.when(isin_wins, isin_ticker).otherwise(F.coalesce(F.col("own.v"), F.lit("")))
-    records = F.map_from_entries(F.filter(
-        F.array(*[F.struct(F.lit(s).alias("k"), F.col(f"audit_{s}").alias("v")) for s in MONTHLY_SECTIONS]),
-        lambda e: e.getField("v").isNotNull(),
-    ))
+    # {"records": {"<section>": <row audit>, ...}} assembled from each section's audit JSON.
+    entries = [F.when(F.col(f"audit_{s}").isNotNull(), F.concat(F.lit(f'"{s}":'), F.col(f"audit_{s}"))) for s in MONTHLY_SECTIONS]
+    payload = F.concat(F.lit('{"records":{'), F.concat_ws(",", *entries), F.lit("}}"))
     return agg.select(
         "cnpj", ticker.alias("ticker"), "reference_month",
         F.coalesce(F.col("name"), F.lit("")).alias("name"),
@@ -446,5 +463,5 @@ def consolidate_filings(archives: DataFrame) -> DataFrame:
         "listed", "num_investors", "assets_total", "equity_total", "shares_outstanding", "nav_per_share",
         "dividend_yield_month", "amortization_month", "vacancy_physical", "vacancy_financial",
         "real_estate_total", "financial_asset_total",
-        F.to_json(F.struct(records.alias("records"))).alias("payload"),
+        payload.alias("payload"),
     )

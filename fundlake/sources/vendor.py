@@ -153,7 +153,7 @@ def scan_price_history(responses: DataFrame, with_payload: bool = False) -> Data
     req = _requests(responses, "history")
     bars = req.select(
         "response_id", "ticker", "ingested_at",
-        F.explode(F.col("doc.results").getItem(0).getField("historicalDataPrice")).alias("bar"),
+        F.explode(F.get(F.col("doc.results"), 0).getField("historicalDataPrice")).alias("bar"),
     )
     zero = F.lit(0.0)
     cols = [
@@ -183,7 +183,7 @@ def scan_distributions(responses: DataFrame, with_payload: bool = False) -> Data
     req = _requests(responses, "dividends")
     events = req.select(
         "response_id", "ticker", "ingested_at",
-        F.explode(F.col("doc.results").getItem(0).getField("dividendsData").getField("cashDividends")).alias("d"),
+        F.explode(F.get(F.col("doc.results"), 0).getField("dividendsData").getField("cashDividends")).alias("d"),
     )
     typed = events.select(
         "response_id", "ticker",
@@ -216,7 +216,7 @@ def scan_fundamentals(responses: DataFrame, with_payload: bool = False) -> DataF
     either statistics module may be absent.
     """
     req = _requests(responses, "fundamentals").where(_has_results(F.col("doc")))
-    r0 = F.col("doc.results").getItem(0)
+    r0 = F.get(F.col("doc.results"), 0)
     stats = r0.getField("defaultKeyStatistics")
     fin = r0.getField("financialData")
     zero = F.lit(0.0)
@@ -256,7 +256,7 @@ def clean_dates(responses: DataFrame) -> DataFrame:
     """Each distinct date text of vendor distribution events, typed as a calendar day."""
     events = responses.where(F.col("module") == "dividends").select(
         F.explode(
-            F.from_json("body", DETAIL_SCHEMA).getField("results").getItem(0).getField("dividendsData").getField("cashDividends")
+            F.get(F.from_json("body", DETAIL_SCHEMA).getField("results"), 0).getField("dividendsData").getField("cashDividends")
         ).alias("d")
     )
     texts = events.select(F.explode(F.array("d.lastDatePrior", "d.approvedOn", "d.paymentDate", "d.recordDate")).alias("text"))
