@@ -34,16 +34,14 @@ def latest_per_key(
     key = list(key)
     columns = list(columns) if columns is not None else list(df.columns)
     rest = [c for c in columns if c not in key]
-    order_exprs = []
+    fields = []
     named = set()
     for i, o in enumerate(order):
         if isinstance(o, str):
-            order_exprs.append(F.col(o).alias(f"__o{i}"))
+            fields.append(F.col(o).alias(o))
             named.add(o)
         else:
-            order_exprs.append(o.alias(f"__o{i}"))
-    tie = [F.col(c).alias(c) for c in rest if c not in named]
-    keep = [F.col(c).alias(c) for c in rest if c in named]
-    best = F.max(F.struct(*order_exprs, *tie, *keep)).alias(_BEST)
-    out = df.groupBy(*key).agg(best)
+            fields.append(o.alias(f"__o{i}"))
+    fields += [F.col(c).alias(c) for c in rest if c not in named]
+    out = df.groupBy(*key).agg(F.max(F.struct(*fields)).alias(_BEST))
     return out.select(*[F.col(k) for k in key], *[F.col(f"{_BEST}.{c}").alias(c) for c in rest]).select(*columns)

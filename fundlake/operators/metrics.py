@@ -96,19 +96,22 @@ def price_metrics(
 
 def liquidity_averages(prices: DataFrame, as_of, window_days: int = LIQUIDITY_WINDOW_DAYS) -> DataFrame:
     """Mean daily volume and mean traded value (volume x close) over the recent window."""
-    m = price_metrics(prices, as_of, liquidity_days=window_days)
+    recent = prices.where(F.col("trade_date") >= F.date_sub(day(as_of), window_days))
+    m = price_metrics(recent, as_of, liquidity_days=window_days)
     return m.where(F.col("bars_liquidity") > 0).select("ticker", "avg_daily_volume_90d", "avg_daily_traded_value_90d_brl")
 
 
 def annualized_volatility(prices: DataFrame, as_of, window_days: int = LIQUIDITY_WINDOW_DAYS) -> DataFrame:
     """Sample deviation of daily simple returns inside the window, times sqrt(252)."""
-    m = price_metrics(prices, as_of, liquidity_days=window_days)
+    recent = prices.where(F.col("trade_date") >= F.date_sub(day(as_of), window_days))
+    m = price_metrics(recent, as_of, liquidity_days=window_days)
     return m.where(F.col("bars_liquidity") > 0).select("ticker", "volatility_90d")
 
 
 def max_drawdown(prices: DataFrame, as_of, window_days: int = DRAWDOWN_WINDOW_DAYS) -> DataFrame:
     """Worst fall from the running peak close inside the window (0 or negative)."""
-    m = price_metrics(prices, as_of, drawdown_days=window_days)
+    recent = prices.where(F.col("trade_date") >= F.date_sub(day(as_of), window_days))
+    m = price_metrics(recent, as_of, drawdown_days=window_days)
     return m.where(F.col("bars_drawdown") > 0).select("ticker", "max_drawdown_1y")
 
 
@@ -230,13 +233,14 @@ def fund_snapshots(
     """
     pm = price_metrics(prices, as_of)
     dm = distribution_metrics(distributions, as_of)
-    last = pm.select("ticker", F.col("last_close").alias("close"))
-    val = valuation(fundamentals, last)
+    newest = newest_fundamentals(fundamentals).select(
+        "ticker", F.col("pvp").alias("pvp_latest"), F.col("nav_per_share").alias("nav_per_share_latest")
+    )
     j = (
         funds.select("ticker", "segment", "mandate")
         .join(pm, "ticker", "left")
         .join(dm, "ticker", "left")
-        .join(val, "ticker", "left")
+        .join(newest, "ticker", "left")
     )
     lc = F.col("last_close")
     dy12 = F.try_divide(F.col("sum_12m"), lc)
@@ -249,7 +253,9 @@ def fund_snapshots(
         F.col("pvp_latest").alias("pvp"),
         dy12.alias("dy_12m"), dy6.alias("dy_6m"), dy3.alias("dy_3m_annualized"),
         "last_distribution_amount", "last_distribution_date", "months_paid_12m", "distribution_stddev_12m",
-        "pvp_latest", "nav_per_share_latest", "discount_to_nav", "segment", "mandate",
+        "pvp_latest", "nav_per_share_latest",
+        (F.try_divide(lc, F.col("nav_per_share_latest")) - F.lit(1.0)).alias("discount_to_nav"),
+        "segment", "mandate",
         F.lit(run_ts).cast("timestamp").alias("updated_at"),
     )
 
