@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.functions import clean_ticker
+from fundlake.functions import clean_ticker, utc_day
+from fundlake.operators.dedupe import latest_per_key
 from fundlake.sources import vendor
 from fundlake.tables import (
     RAW_DISTRIBUTION_COLUMNS,
@@ -116,7 +117,18 @@ def filter_price_window(quotes: DataFrame, tickers: Sequence[str] | DataFrame |
 
 
 def not_yet_landed(batch: DataFrame, existing: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Batch rows whose identity is neither repeated in the batch nor already landed."""
+    """Batch rows whose identity is not landed yet, one row per identity.
+
+    When the batch repeats an identity with other values, the row greatest by
+    the other columns (descending, NULL last) is kept, the same tie-break the
+    canonical tables use, so a rerun lands the same row.
+    """
     identity = list(identity)
-    unique = batch.dropDuplicates(identity)
+    rest = [c for c in batch.columns if c not in identity]
+    unique = latest_per_key(batch, identity, order=rest)
     return unique.join(existing.select(*identity), identity, "left_anti")
+
+
+def ingest_days(batch: DataFrame) -> list:
+    """The distinct UTC ingest days of a batch (a short list: one run spans a day or two)."""
+    return sorted(r["d"] for r in batch.select(utc_day(F.col("ingested_at")).alias("d")).distinct().collect())

@@ -73,12 +73,10 @@ def land_responses(lake: Lake, responses: DataFrame, module: str, tickers: DataF
     errors += _count(vendor.response_errors(selected, module))
     if module == "history":
         batch = landing.price_rows(selected)
-        new = landing.not_yet_landed(batch, lake.read_raw("raw_quotes", schemas.RAW_QUOTES), landing.QUOTE_IDENTITY)
-        return lake.append_raw("raw_quotes", new), errors
+        return lake.append_new("raw_quotes", schemas.RAW_QUOTES, batch, landing.QUOTE_IDENTITY), errors
     if module == "dividends":
         batch = landing.distribution_rows(selected)
-        new = landing.not_yet_landed(batch, lake.read_raw("raw_distributions", schemas.RAW_DISTRIBUTIONS), landing.DISTRIBUTION_IDENTITY)
-        return lake.append_raw("raw_distributions", new), errors
+        return lake.append_new("raw_distributions", schemas.RAW_DISTRIBUTIONS, batch, landing.DISTRIBUTION_IDENTITY), errors
     if module == "fundamentals":
         return lake.append_raw("raw_fundamentals", landing.fundamental_rows(selected)), errors
     raise ValueError(f"unknown module {module!r}")
@@ -87,8 +85,7 @@ def land_responses(lake: Lake, responses: DataFrame, module: str, tickers: DataF
 def land_universe(lake: Lake, universe_rows: DataFrame, run_ts) -> int:
     """Append universe rows to the raw fund list (retry-safe on ticker and ingestion time)."""
     rows = landing.fund_list_rows(universe_rows, run_ts)
-    new = landing.not_yet_landed(rows, lake.read_raw("raw_fund_list", schemas.RAW_FUND_LIST), landing.FUND_LIST_IDENTITY)
-    return lake.append_raw("raw_fund_list", new)
+    return lake.append_new("raw_fund_list", schemas.RAW_FUND_LIST, rows, landing.FUND_LIST_IDENTITY)
 
 
 def land_filings(lake: Lake, archives: DataFrame, run_ts, month: str | None = None) -> int:
@@ -97,8 +94,7 @@ def land_filings(lake: Lake, archives: DataFrame, run_ts, month: str | None = No
     if month is not None:
         consolidated = landing.filter_reference_month(consolidated, month)
     rows = landing.filing_rows(consolidated, run_ts)
-    new = landing.not_yet_landed(rows, lake.read_raw("raw_filings", schemas.RAW_FILINGS), landing.FILING_IDENTITY)
-    return lake.append_raw("raw_filings", new)
+    return lake.append_new("raw_filings", schemas.RAW_FILINGS, rows, landing.FILING_IDENTITY)
 
 
 # -- canonical transforms -------------------------------------------------

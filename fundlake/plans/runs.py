@@ -388,8 +388,7 @@ def land_retry_safe(spark: SparkSession, folder: str) -> DataFrame:
     lake = _lake(spark, folder, "land-retry")
     (qr,) = _tables(spark, folder, "quote_responses")
     batch = landing.price_rows(qr)
-    new = landing.not_yet_landed(batch, lake.read_raw("raw_quotes", schemas.RAW_QUOTES), landing.QUOTE_IDENTITY)
-    lake.append_raw("raw_quotes", new)
+    lake.append_new("raw_quotes", schemas.RAW_QUOTES, batch, landing.QUOTE_IDENTITY)
     return lake.read_raw("raw_quotes", schemas.RAW_QUOTES)
 
 

@@ -15,6 +15,7 @@ and it is never written to.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from dataclasses import dataclass
 
@@ -76,6 +77,35 @@ class Lake:
             out = out.unionByName(p, allowMissingColumns=True)
         return out
 
+    def read_raw_days(self, name: str, schema: T.StructType, days: list[dt.date]) -> DataFrame:
+        """Rows of a raw table ingested on the given UTC days only.
+
+        The landed table is pruned to those ``ingest_date`` partitions, and the
+        attached history gets a range filter on ``ingested_at`` that reaches
+        the Parquet scan, so a landing never reads the whole history.
+        """
+        if not days:
+            return self.spark.createDataFrame([], schema)
+        start = dt.datetime.combine(min(days), dt.time(), dt.timezone.utc)
+        end = dt.datetime.combine(max(days) + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+        on_days = utc_day(F.col("ingested_at")).isin(*days)
+        parts = []
+        hist = self._history_path(name)
+        if hist is not None:
+            h = self._read(hist, schema)
+            parts.append(h.where((F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(end)) & on_days))
+        landed = self.raw_path(name)
+        if exists(self.spark, landed):
+            # The partition column is declared so that a folder with no partition yet reads as empty.
+            with_day = T.StructType([*schema.fields, T.StructField(INGEST_DAY, T.DateType())])
+            parts.append(self._read(landed, with_day).where(F.col(INGEST_DAY).isin(*days)).drop(INGEST_DAY))
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p, allowMissingColumns=True)
+        return out
+
     def _read(self, path: str, schema: T.StructType | None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
@@ -93,6 +123,17 @@ class Lake:
             # Spark drops the counter from a plan it proves empty; nothing was written then.
             return 0
 
+    def append_new(self, name: str, schema: T.StructType, batch: DataFrame, identity: list[str]) -> int:
+        """Retry-safe append: only batch rows whose identity is not landed yet; returns the rows written.
+
+        The identity includes ``ingested_at``, so only rows landed on the
+        batch's own ingest days can collide; the check reads just those.
+        """
+        from fundlake.operators.landing import ingest_days, not_yet_landed
+
+        existing = self.read_raw_days(name, schema, ingest_days(batch))
+        return self.append_raw(name, not_yet_landed(batch, existing, identity))
+
     # -- canon --------------------------------------------------------------
 
     def canon_path(self, name: str) -> str:

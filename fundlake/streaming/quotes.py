@@ -29,8 +29,7 @@ from fundlake.sinks.lake import Lake
 def land_quote_batch(lake: Lake, batch: DataFrame) -> int:
     """Land one batch of saved responses into raw quotes, skipping identities already landed."""
     rows = landing.price_rows(batch)
-    new = landing.not_yet_landed(rows, lake.read_raw("raw_quotes", schemas.RAW_QUOTES), landing.QUOTE_IDENTITY)
-    return lake.append_raw("raw_quotes", new)
+    return lake.append_new("raw_quotes", schemas.RAW_QUOTES, rows, landing.QUOTE_IDENTITY)
 
 
 def start_quote_landing(lake: Lake, responses: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:

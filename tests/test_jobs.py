@@ -21,14 +21,35 @@ def test_retry_safe_landing_twice_adds_nothing(spark, small_lake):
     lake = Lake.fresh(spark, "t-retry", history=small_lake)
     qr = read_table(spark, small_lake, "quote_responses")
     before = lake.read_raw("raw_quotes", schemas.RAW_QUOTES).count()
-    counts = []
-    for _ in range(2):
-        new = landing.not_yet_landed(landing.price_rows(qr), lake.read_raw("raw_quotes", schemas.RAW_QUOTES), landing.QUOTE_IDENTITY)
-        counts.append(lake.append_raw("raw_quotes", new))
+    counts = [lake.append_new("raw_quotes", schemas.RAW_QUOTES, landing.price_rows(qr), landing.QUOTE_IDENTITY) for _ in range(2)]
     assert counts[0] > 0 and counts[1] == 0
     assert lake.read_raw("raw_quotes", schemas.RAW_QUOTES).count() == before + counts[0]
 
 
+def test_landing_check_reads_only_the_batch_days(spark, small_lake):
+    lake = Lake.fresh(spark, "t-days", history=small_lake)
+    qr = read_table(spark, small_lake, "quote_responses")
+    batch = landing.price_rows(qr)
+    lake.append_new("raw_quotes", schemas.RAW_QUOTES, batch, landing.QUOTE_IDENTITY)
+    days = landing.ingest_days(batch)
+    pruned = lake.read_raw_days("raw_quotes", schemas.RAW_QUOTES, days)
+    whole = lake.read_raw("raw_quotes", schemas.RAW_QUOTES)
+    on_days = whole.where(F.to_date("ingested_at").isin(*days))
+    assert sorted(pruned.collect()) == sorted(on_days.collect())
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ingest_date" in plan or "ingest_date IN" in plan or "PartitionFilters: [ingest_date" in plan
+
+
+def test_repeated_identity_keeps_the_greatest_row(spark):
+    # Two made-up bars with one identity and different values.
+    ts = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+    rows = [("QABC11", dt.date(2026, 6, 30), 1.0, 1.0, 1.0, 10.0, 5, "{}", ts),
+            ("QABC11", dt.date(2026, 6, 30), 2.0, 2.0, 2.0, 11.0, None, "{}", ts)]
+    batch = spark.createDataFrame(rows, schemas.RAW_QUOTES)
+    kept = landing.not_yet_landed(batch, spark.createDataFrame([], schemas.RAW_QUOTES), landing.QUOTE_IDENTITY).collect()
+    assert len(kept) == 1 and kept[0]["open"] == 2.0
+
+
 def test_transform_rerun_gives_same_canon(spark, small_lake):
     lake = Lake.fresh(spark, "t-transform", history=small_lake)
     first = refresh.transform_canon(lake, runs.AS_OF, runs.RUN_TS)
