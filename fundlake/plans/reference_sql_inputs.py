@@ -10,7 +10,7 @@ their payload column, whose content is free.
 
 from __future__ import annotations
 
-from fundlake.plans.reference_sql import _CANON_DISTRIBUTIONS, _CANON_PRICES, _GOLDEN
+from fundlake.plans.reference_sql import _CANON_DISTRIBUTIONS, _CANON_FUNDAMENTALS, _CANON_PRICES, _GOLDEN, _ROLLUP
 
 
 def _trim(x: str) -> str:
@@ -416,6 +416,34 @@ UNION ALL SELECT 'fundamentals', row_count FROM serving_counts WHERE table_name
 UNION ALL SELECT 'snapshots', row_count FROM serving_counts WHERE table_name = 'funds'
 """
 
+# Serving-contract violations over the serving tables the canonical tables give.
+CHECK_CONSTRAINTS_SQL = f"""
+WITH {_CANON_PRICES}, {_CANON_DISTRIBUTIONS}, {_ROLLUP}, {_CANON_FUNDAMENTALS}, {_GOLDEN},
+funds AS (SELECT ticker, NULLIF(cnpj, '') AS cnpj, name, listed FROM golden),
+keyed AS (
+  SELECT 'funds' AS table_name, ticker, count(*) AS n FROM funds GROUP BY ticker
+  UNION ALL SELECT 'prices', ticker, count(*) FROM canon_prices GROUP BY ticker, trade_date
+  UNION ALL SELECT 'dividends', ticker, count(*) FROM rollup GROUP BY ticker, ex_date, kind
+  UNION ALL SELECT 'fundamentals', ticker, count(*) FROM canon_fund GROUP BY ticker, as_of
+  UNION ALL SELECT 'fund_snapshots', ticker, count(*) FROM funds GROUP BY ticker
+),
+shared_cnpj AS (SELECT cnpj FROM funds WHERE cnpj IS NOT NULL GROUP BY cnpj HAVING count(DISTINCT ticker) > 1),
+violations AS (
+  SELECT table_name, 'duplicate_key' AS rule, ticker, sum(n) AS violations FROM keyed WHERE n > 1 GROUP BY table_name, ticker
+  UNION ALL SELECT 'funds', 'duplicate_cnpj', ticker, count(*) FROM funds WHERE cnpj IN (SELECT cnpj FROM shared_cnpj) GROUP BY ticker
+  UNION ALL SELECT 'funds', 'missing_required', ticker, count(*) FROM funds WHERE name IS NULL OR listed IS NULL GROUP BY ticker
+  UNION ALL SELECT 'prices', 'missing_required', ticker, count(*) FROM canon_prices WHERE close IS NULL GROUP BY ticker
+  UNION ALL SELECT 'dividends', 'missing_required', ticker, count(*) FROM rollup WHERE amount IS NULL OR kind IS NULL GROUP BY ticker
+  UNION ALL SELECT 'prices', 'unknown_ticker', ticker, count(*) FROM canon_prices
+    WHERE ticker NOT IN (SELECT ticker FROM funds) GROUP BY ticker
+  UNION ALL SELECT 'dividends', 'unknown_ticker', ticker, count(*) FROM rollup
+    WHERE ticker NOT IN (SELECT ticker FROM funds) GROUP BY ticker
+  UNION ALL SELECT 'fundamentals', 'unknown_ticker', ticker, count(*) FROM canon_fund
+    WHERE ticker NOT IN (SELECT ticker FROM funds) GROUP BY ticker
+)
+SELECT table_name, rule, ticker, CAST(violations AS BIGINT) AS violations FROM violations
+"""
+
 # -- landings (payload column left out of the comparison) -------------------
 
 LAND_RAW_SQL = f"""
@@ -498,6 +526,7 @@ BY_REPORT = {
     "quality_gate": QUALITY_GATE_SQL,
     "publish_versioned": PUBLISH_VERSIONED_SQL,
     "transform_canon": TRANSFORM_CANON_SQL,
+    "check_constraints": CHECK_CONSTRAINTS_SQL,
 }
 
 # Landing reports: the SQL states every column but the free-form payload
