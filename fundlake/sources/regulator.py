@@ -13,8 +13,8 @@ position, and header order drifts between years.
 
 from __future__ import annotations
 
-import csv
 import io
+import re
 import zipfile
 from collections.abc import Iterator
 
@@ -132,15 +132,59 @@ def decode_member(data: bytes) -> str:
     return text[1:] if text.startswith("﻿") else text
 
 
+_LINE_BREAK = re.compile(r"\r\n|\n|\r")
+
+
+def split_quoted(line: str, sep: str = ";") -> list[str]:
+    """Cells of one line read with lenient quoting, as lazy-quote CSV readers do.
+
+    A cell that starts with a quote runs to the next quote followed by the
+    separator or the end of the line; a doubled quote inside it is one quote,
+    and any other quote inside it is kept as it is.  Quotes inside a cell that
+    does not start with one are plain characters.  A cell never continues on
+    the next line, so rows stay one per line.
+    """
+    cells: list[str] = []
+    i, n = 0, len(line)
+    while True:
+        if i < n and line[i] == '"':
+            i += 1
+            parts: list[str] = []
+            while True:
+                j = line.find('"', i)
+                if j < 0:
+                    parts.append(line[i:])
+                    cells.append("".join(parts))
+                    return cells
+                parts.append(line[i:j])
+                i = j + 1
+                if i < n and line[i] == '"':
+                    parts.append('"')
+                    i += 1
+                elif i >= n:
+                    cells.append("".join(parts))
+                    return cells
+                elif line[i] == sep:
+                    cells.append("".join(parts))
+                    i += 1
+                    break
+                else:
+                    parts.append('"')
+        else:
+            j = line.find(sep, i)
+            if j < 0:
+                cells.append(line[i:])
+                return cells
+            cells.append(line[i:j])
+            i = j + 1
+
+
 def split_lines(text: str) -> Iterator[list[str]]:
-    """Rows of ';'-separated cells; blank lines are skipped, quoted rows parsed as CSV."""
-    for line in text.splitlines():
+    """Rows of ';'-separated cells, one per non-blank line (CR, LF or CRLF breaks)."""
+    for line in _LINE_BREAK.split(text):
         if not line.strip():
             continue
-        if '"' in line:
-            yield next(csv.reader([line], delimiter=";"), [])
-        else:
-            yield line.split(";")
+        yield split_quoted(line) if '"' in line else line.split(";")
 
 
 def _members(archive_id: int, file_name: str, content: bytes) -> Iterator[tuple[str, int, bool, bytes]]:

@@ -46,3 +46,8 @@ def small_lake() -> str:
 @pytest.fixture(scope="session")
 def odd_lake() -> str:
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def data_root_dir() -> str:
+    return data_root()
