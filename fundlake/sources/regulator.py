@@ -400,15 +400,27 @@ def clean_locale_numbers(archives: DataFrame) -> DataFrame:
     )
 
 
-def lineage(col_prefix: str = "") -> Column:
-    """The audit payload of one CSV row: source file, row number, raw header and values by normalised header."""
+def source_row() -> Column:
+    """The raw pieces of one CSV row that its audit payload is built from."""
+    return F.struct("member", "row_number", "names", "header", "cells")
+
+
+def lineage(src: Column | None = None) -> Column:
+    """The audit payload of one CSV row: source file, row number, raw header and values by normalised header.
+
+    ``src`` is a :func:`source_row` struct; by default the row's own columns.
+    """
+    def part(name: str) -> Column:
+        return F.col(name) if src is None else src.getField(name)
+
+    names = part("names")
     return F.struct(
-        F.col("member").alias("source_file"),
-        F.col("row_number").alias("row_number"),
-        F.map_from_arrays(F.col("names"), F.col("header")).alias("headers"),
+        part("member").alias("source_file"),
+        part("row_number").alias("row_number"),
+        F.map_from_arrays(names, part("header")).alias("headers"),
         F.map_from_arrays(
-            F.col("names"),
-            F.transform(F.sequence(F.lit(1), F.greatest(F.size("names"), F.lit(1))), lambda i: F.coalesce(F.try_element_at(F.col("cells"), i), F.lit(""))),
+            names,
+            F.transform(F.sequence(F.lit(1), F.greatest(F.size(names), F.lit(1))), lambda i: F.coalesce(F.try_element_at(part("cells"), i), F.lit(""))),
         ).alias("values"),
     )
 
@@ -470,7 +482,7 @@ def consolidate_filings(archives: DataFrame) -> DataFrame:
         *[F.when(in_section(f), fn(F.col(f))).alias(f) for f, fn in numbers.items()],
         F.when(sec == "complemento", br_number(F.col("valor_ativo")))
         .when(sec == "ativo_passivo", br_number(F.col("total_investido"))).alias("assets_total"),
-        F.to_json(lineage()).alias("audit"),
+        source_row().alias("src"),
     )
     o = F.col("o")
 
@@ -489,13 +501,15 @@ def consolidate_filings(archives: DataFrame) -> DataFrame:
         *[first(f).alias(f) for f in numbers if f != "total_investido"],
         first("assets_total").alias("assets_total"),
         first("total_investido").alias("financial_asset_total"),
-        *[_last(F.col("audit"), o, F.col("section") == s).alias(f"audit_{s}") for s in MONTHLY_SECTIONS],
+        *[_last(F.col("src"), o, F.col("section") == s).alias(f"src_{s}") for s in MONTHLY_SECTIONS],
     )
     isin_ticker = ticker_from_isin(F.col("first_isin.v"))
     isin_wins = (isin_ticker != "") & (F.col("own").isNull() | (F.col("first_isin.o") < F.col("own.o")))
     ticker = F.when(isin_wins, isin_ticker).otherwise(F.coalesce(F.col("own.v"), F.lit("")))
     # {"records": {"<section>": <row audit>, ...}} assembled from each section's audit JSON.
-    entries = [F.when(F.col(f"audit_{s}").isNotNull(), F.concat(F.lit(f'"{s}":'), F.col(f"audit_{s}"))) for s in MONTHLY_SECTIONS]
+    # Only the kept row of each section is turned into JSON, after the aggregate.
+    entries = [F.when(F.col(f"src_{s}").isNotNull(), F.concat(F.lit(f'"{s}":'), F.to_json(lineage(F.col(f"src_{s}")))))
+               for s in MONTHLY_SECTIONS]
     payload = F.concat(F.lit('{"records":{'), F.concat_ws(",", *entries), F.lit("}}"))
     return agg.select(
         "cnpj", ticker.alias("ticker"), "reference_month",
