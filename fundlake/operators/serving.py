@@ -128,3 +128,19 @@ def serving_snapshots(snapshots: DataFrame) -> DataFrame:
         _optional("mandate").alias("mandate"),
         F.date_format("updated_at", "yyyy-MM-dd").alias("updated_at"),
     )
+
+
+def segment_summary(snapshots: DataFrame) -> DataFrame:
+    """Per segment of the serving snapshots: funds, funds with a yield, median trailing yield and price-to-book.
+
+    The input holds one row per fund, so each segment group is bounded by the
+    fund universe; the medians are exact (interpolated between the two middle
+    values for an even count) and NULL metrics are left out of them.  Funds
+    without a segment form one group with a NULL segment.
+    """
+    return snapshots.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("funds"),
+        F.count("dy_trailing_12m").alias("funds_with_yield"),
+        F.median("dy_trailing_12m").alias("median_dy_trailing_12m"),
+        F.median("pvp").alias("median_pvp"),
+    )

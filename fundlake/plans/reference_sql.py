@@ -377,6 +377,13 @@ SELECT ticker, last_close, strftime(last_close_date, '%Y-%m-%d') AS last_close_d
 FROM snap
 """
 
+SEGMENT_SUMMARY_SQL = f"""
+WITH serving_snap AS ({SERVING_SNAPSHOTS_SQL})
+SELECT segment, count(*) AS funds, count(dy_trailing_12m) AS funds_with_yield,
+       median(dy_trailing_12m) AS median_dy_trailing_12m, median(pvp) AS median_pvp
+FROM serving_snap GROUP BY segment
+"""
+
 _SERVING_FUNDS = """
 sf AS (
   SELECT ticker, NULLIF(cnpj, '') AS cnpj,
@@ -411,6 +418,7 @@ FROM ty WHERE dy >= 0.05 ORDER BY dy DESC, ticker LIMIT 10
 
 # Report name -> reference SQL.
 BY_REPORT = {
+    "segment_summary": SEGMENT_SUMMARY_SQL,
     "dedupe_latest": DEDUPE_LATEST_SQL,
     "latest_prices": LATEST_PRICES_SQL,
     "latest_price": LATEST_PRICE_SQL,

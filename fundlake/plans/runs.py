@@ -166,6 +166,10 @@ def serving_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return serving.serving_snapshots(fund_snapshots(spark, folder))
 
 
+def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return serving.segment_summary(serving_snapshots(spark, folder))
+
+
 def project_serving(spark: SparkSession, folder: str) -> DataFrame:
     (fl,) = _tables(spark, folder, "raw_fund_list")
     return serving.project_serving(serving.funds_from_fund_list(canon.latest_fund_rows(fl)))

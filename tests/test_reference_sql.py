@@ -16,7 +16,8 @@ def test_report_matches_reference_sql(spark, small_lake, name):
     assert_same(df, small_lake, reference_sql.BY_REPORT[name], ordered=name in ORDERED)
 
 
-@pytest.mark.parametrize("name", ["fund_snapshots", "trailing_yields", "dedupe_latest", "combine_fundamentals", "fund_golden_record"])
+@pytest.mark.parametrize("name", ["fund_snapshots", "trailing_yields", "dedupe_latest", "combine_fundamentals", "fund_golden_record",
+                                  "segment_summary"])
 def test_report_matches_reference_sql_on_odd_rows(spark, odd_lake, name):
     df = getattr(runs, name)(spark, odd_lake)
     assert_same(df, odd_lake, reference_sql.BY_REPORT[name], ordered=name in ORDERED)
