@@ -144,3 +144,17 @@ def segment_summary(snapshots: DataFrame) -> DataFrame:
         F.median("dy_trailing_12m").alias("median_dy_trailing_12m"),
         F.median("pvp").alias("median_pvp"),
     )
+
+
+def fund_liquidity_ranking(snapshots: DataFrame) -> DataFrame:
+    """Funds ranked by mean daily traded value within their segment (1 = most liquid), ties by ticker.
+
+    Funds without a liquidity figure are left out; funds without a segment
+    are ranked together under a NULL segment.  The input holds one row per
+    fund, so a segment's window is bounded by the fund universe.
+    """
+    w = Window.partitionBy("segment").orderBy(F.col("avg_daily_traded_value_90d_brl").desc(), F.col("ticker").asc())
+    liquid = snapshots.where(F.col("avg_daily_traded_value_90d_brl").isNotNull())
+    return liquid.select(
+        "segment", F.row_number().over(w).alias("rank"), "ticker", "avg_daily_traded_value_90d_brl", "avg_daily_volume_90d",
+    )

@@ -384,6 +384,14 @@ SELECT segment, count(*) AS funds, count(dy_trailing_12m) AS funds_with_yield,
 FROM serving_snap GROUP BY segment
 """
 
+FUND_LIQUIDITY_RANKING_SQL = f"""
+WITH {_SNAPSHOTS}
+SELECT segment,
+       CAST(row_number() OVER (PARTITION BY segment ORDER BY avg_daily_traded_value_90d_brl DESC, ticker) AS INTEGER) AS rank,
+       ticker, avg_daily_traded_value_90d_brl, avg_daily_volume_90d
+FROM snap WHERE avg_daily_traded_value_90d_brl IS NOT NULL
+"""
+
 _SERVING_FUNDS = """
 sf AS (
   SELECT ticker, NULLIF(cnpj, '') AS cnpj,
@@ -418,6 +426,7 @@ FROM ty WHERE dy >= 0.05 ORDER BY dy DESC, ticker LIMIT 10
 
 # Report name -> reference SQL.
 BY_REPORT = {
+    "fund_liquidity_ranking": FUND_LIQUIDITY_RANKING_SQL,
     "segment_summary": SEGMENT_SUMMARY_SQL,
     "dedupe_latest": DEDUPE_LATEST_SQL,
     "latest_prices": LATEST_PRICES_SQL,

@@ -170,6 +170,10 @@ def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
     return serving.segment_summary(serving_snapshots(spark, folder))
 
 
+def fund_liquidity_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return serving.fund_liquidity_ranking(fund_snapshots(spark, folder))
+
+
 def project_serving(spark: SparkSession, folder: str) -> DataFrame:
     (fl,) = _tables(spark, folder, "raw_fund_list")
     return serving.project_serving(serving.funds_from_fund_list(canon.latest_fund_rows(fl)))
