@@ -130,5 +130,5 @@ def not_yet_landed(batch: DataFrame, existing: DataFrame, identity: Sequence[str
 
 
 def ingest_days(batch: DataFrame) -> list:
-    """The distinct UTC ingest days of a batch (a short list: one run spans a day or two)."""
+    """The distinct UTC ingest days of a batch or of its responses (a short list: one run spans a day or two)."""
     return sorted(r["d"] for r in batch.select(utc_day(F.col("ingested_at")).alias("d")).distinct().collect())

@@ -73,10 +73,12 @@ def land_responses(lake: Lake, responses: DataFrame, module: str, tickers: DataF
     errors += _count(vendor.response_errors(selected, module))
     if module == "history":
         batch = landing.price_rows(selected)
-        return lake.append_new("raw_quotes", schemas.RAW_QUOTES, batch, landing.QUOTE_IDENTITY), errors
+        days = landing.ingest_days(selected)
+        return lake.append_new("raw_quotes", schemas.RAW_QUOTES, batch, landing.QUOTE_IDENTITY, days), errors
     if module == "dividends":
         batch = landing.distribution_rows(selected)
-        return lake.append_new("raw_distributions", schemas.RAW_DISTRIBUTIONS, batch, landing.DISTRIBUTION_IDENTITY), errors
+        days = landing.ingest_days(selected)
+        return lake.append_new("raw_distributions", schemas.RAW_DISTRIBUTIONS, batch, landing.DISTRIBUTION_IDENTITY, days), errors
     if module == "fundamentals":
         return lake.append_raw("raw_fundamentals", landing.fundamental_rows(selected)), errors
     raise ValueError(f"unknown module {module!r}")

@@ -396,7 +396,7 @@ def land_retry_safe(spark: SparkSession, folder: str) -> DataFrame:
     lake = _lake(spark, folder, "land-retry")
     (qr,) = _tables(spark, folder, "quote_responses")
     batch = landing.price_rows(qr)
-    lake.append_new("raw_quotes", schemas.RAW_QUOTES, batch, landing.QUOTE_IDENTITY)
+    lake.append_new("raw_quotes", schemas.RAW_QUOTES, batch, landing.QUOTE_IDENTITY, landing.ingest_days(qr))
     return lake.read_raw("raw_quotes", schemas.RAW_QUOTES)
 
 

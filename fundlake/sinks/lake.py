@@ -123,15 +123,19 @@ class Lake:
             # Spark drops the counter from a plan it proves empty; nothing was written then.
             return 0
 
-    def append_new(self, name: str, schema: T.StructType, batch: DataFrame, identity: list[str]) -> int:
+    def append_new(self, name: str, schema: T.StructType, batch: DataFrame, identity: list[str],
+                   days: list[dt.date] | None = None) -> int:
         """Retry-safe append: only batch rows whose identity is not landed yet; returns the rows written.
 
         The identity includes ``ingested_at``, so only rows landed on the
         batch's own ingest days can collide; the check reads just those.
+        ``days`` may be given by the caller (any superset of the batch's ingest
+        days, e.g. those of the responses it came from, read from one column);
+        otherwise they are computed from the batch.
         """
         from fundlake.operators.landing import ingest_days, not_yet_landed
 
-        existing = self.read_raw_days(name, schema, ingest_days(batch))
+        existing = self.read_raw_days(name, schema, ingest_days(batch) if days is None else days)
         return self.append_raw(name, not_yet_landed(batch, existing, identity))
 
     # -- canon --------------------------------------------------------------

@@ -29,7 +29,7 @@ from fundlake.sinks.lake import Lake
 def land_quote_batch(lake: Lake, batch: DataFrame) -> int:
     """Land one batch of saved responses into raw quotes, skipping identities already landed."""
     rows = landing.price_rows(batch)
-    return lake.append_new("raw_quotes", schemas.RAW_QUOTES, rows, landing.QUOTE_IDENTITY)
+    return lake.append_new("raw_quotes", schemas.RAW_QUOTES, rows, landing.QUOTE_IDENTITY, landing.ingest_days(batch))
 
 
 def start_quote_landing(lake: Lake, responses: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
