@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.functions import clean_ticker, utc_day
+from fundlake.functions import clean_ticker, is_valid_ticker, utc_day
 from fundlake.operators.dedupe import latest_per_key
 from fundlake.sources import vendor
 from fundlake.tables import (
@@ -102,7 +102,12 @@ def filter_price_window(quotes: DataFrame, tickers: Sequence[str] | DataFrame |
 
     out = quotes
     if isinstance(tickers, DataFrame):
-        out = out.join(tickers.select("ticker").distinct(), "ticker", "left_semi")
+        # The requested set is the fund universe (small); a few invalid examples are enough to report.
+        requested = tickers.select(clean_ticker(F.col("ticker")).alias("ticker")).distinct()
+        bad = [r["ticker"] for r in requested.where(~is_valid_ticker(F.col("ticker"))).limit(5).collect()]
+        if bad:
+            raise ValueError(f"invalid tickers requested: {bad}")
+        out = out.join(requested, "ticker", "left_semi")
     elif tickers is not None:
         cleaned = [t.strip().upper() for t in tickers]
         bad = [t for t, c in zip(tickers, cleaned) if not re.fullmatch(r"[A-Z]{4}[0-9]{2}", c)]

@@ -106,3 +106,15 @@ def test_streamed_latest_bars_equal_batch(spark, small_lake, tmp_path):
     got = sorted(tuple(r) for r in spark.read.parquet(table).drop("ingested_at").collect())
     want = sorted(tuple(r) for r in runs.latest_prices(spark, small_lake).collect())
     assert got == want
+
+
+def test_price_window_rejects_an_invalid_requested_ticker(spark, small_lake):
+    quotes = read_table(spark, small_lake, "raw_quotes")
+    # A made-up request list with one malformed ticker.
+    requested = spark.createDataFrame([(" qabc11 ",), ("QABC111",)], "ticker string")
+    with pytest.raises(ValueError):
+        landing.filter_price_window(quotes, requested, dt.date(2024, 6, 30), dt.date(2026, 6, 30))
+    with pytest.raises(ValueError):
+        landing.filter_price_window(quotes, ["QABC11", "BAD"], None, None)
+    ok = spark.createDataFrame([(" qabc11 ",)], "ticker string")
+    assert landing.filter_price_window(quotes, ok).where("ticker <> 'QABC11'").count() == 0
