@@ -90,6 +90,20 @@ def land_universe(lake: Lake, universe_rows: DataFrame, run_ts) -> int:
     return lake.append_new("raw_fund_list", schemas.RAW_FUND_LIST, rows, landing.FUND_LIST_IDENTITY)
 
 
+def refresh_universe(lake: Lake, fund_pages: DataFrame, filings: DataFrame, run_ts, year: int,
+                     dry_run: bool = False) -> tuple[int, dict]:
+    """Discover the universe and append it to the raw fund list; returns (rows appended, universe stats).
+
+    The stats (one row) are also written under ``reports/``.  A dry run
+    computes the stats but writes nothing and appends nothing.
+    """
+    stats = universe.universe_stats(fund_pages, filings, year).first().asDict()
+    if dry_run:
+        return 0, stats
+    lake.spark.createDataFrame([stats]).write.mode("overwrite").json(lake.path("reports", "universe_stats"))
+    return land_universe(lake, universe.build_universe(fund_pages, filings, year), run_ts), stats
+
+
 def land_filings(lake: Lake, archives: DataFrame, run_ts, month: str | None = None) -> int:
     """Land regulator archives as one consolidated row per (cnpj, reference date), optionally one month."""
     consolidated = regulator.consolidate_filings(archives)

@@ -443,13 +443,11 @@ def backfill_exchange_quotes(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_universe(spark: SparkSession, folder: str) -> DataFrame:
     from fundlake import schemas
-    from fundlake.operators import universe
     from fundlake.plans import refresh
 
     lake = _lake(spark, folder, "universe")
     pages, rf = _tables(spark, folder, "fund_list_responses", "raw_filings")
-    universe.universe_stats(pages, rf, UNIVERSE_YEAR).write.mode("overwrite").json(lake.path("reports", "universe_stats"))
-    refresh.land_universe(lake, universe.build_universe(pages, rf, UNIVERSE_YEAR), RUN_TS)
+    refresh.refresh_universe(lake, pages, rf, RUN_TS, UNIVERSE_YEAR)
     return lake.read_raw("raw_fund_list", schemas.RAW_FUND_LIST)
 
 

@@ -118,3 +118,18 @@ def test_price_window_rejects_an_invalid_requested_ticker(spark, small_lake):
         landing.filter_price_window(quotes, ["QABC11", "BAD"], None, None)
     ok = spark.createDataFrame([(" qabc11 ",)], "ticker string")
     assert landing.filter_price_window(quotes, ok).where("ticker <> 'QABC11'").count() == 0
+
+
+def test_universe_refresh_dry_run_appends_nothing(spark, small_lake):
+    lake = Lake.fresh(spark, "t-universe", history=small_lake)
+    pages = read_table(spark, small_lake, "fund_list_responses")
+    filings = read_table(spark, small_lake, "raw_filings")
+    before = lake.read_raw("raw_fund_list", schemas.RAW_FUND_LIST).count()
+    rows, stats = refresh.refresh_universe(lake, pages, filings, runs.RUN_TS, runs.UNIVERSE_YEAR, dry_run=True)
+    assert rows == 0 and stats["brapi_count"] >= stats["intersection"]
+    assert lake.read_raw("raw_fund_list", schemas.RAW_FUND_LIST).count() == before
+    assert not exists(spark, lake.path("reports", "universe_stats"))
+    rows, _ = refresh.refresh_universe(lake, pages, filings, runs.RUN_TS, runs.UNIVERSE_YEAR)
+    assert rows > 0 and lake.read_raw("raw_fund_list", schemas.RAW_FUND_LIST).count() == before + rows
+    again, _ = refresh.refresh_universe(lake, pages, filings, runs.RUN_TS, runs.UNIVERSE_YEAR)
+    assert again == 0
