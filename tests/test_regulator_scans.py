@@ -53,3 +53,15 @@ def test_stray_quotes_are_kept_inside_a_quoted_cell():
     assert split_quoted('1;"Fundo Alfa "Fundo";BRAAAACTF001') == ["1", 'Fundo Alfa "Fundo', "BRAAAACTF001"]
     assert split_quoted('"a""b";c"d;') == ['a"b', 'c"d', ""]
     assert split_quoted('"open;cell') == ["open;cell"]
+
+
+def test_lenient_quoting_agrees_with_a_character_reader():
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=400, deadline=None)
+    @given(st.text(alphabet='ab ;"', max_size=24))
+    def same(line):
+        assert split_quoted(line) == ref.lenient_cells(line)
+
+    same()
