@@ -38,6 +38,8 @@ def test_landing_check_reads_only_the_batch_days(spark, small_lake):
     assert sorted(pruned.collect()) == sorted(on_days.collect())
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(ingest_date" in plan or "ingest_date IN" in plan or "PartitionFilters: [ingest_date" in plan
+    # The history table (one flat file) gets the day range as a filter pushed into the Parquet scan.
+    assert "GreaterThanOrEqual(ingested_at" in plan
 
 
 def test_repeated_identity_keeps_the_greatest_row(spark):
