@@ -90,3 +90,15 @@ def test_g12_and_event_id(spark):
     )
     eid = df.select(distribution_event_id(F.col("t"), F.col("ex"), F.col("pay"), F.col("kind"), F.col("amount"), F.col("source"))).first()[0]
     assert eid == "AAAA11:2026-01-15::dividend:0.75:unknown"
+
+
+def test_event_id_amount_matches_printf_g12_at_the_edges(spark):
+    from fundlake.functions import distribution_event_id
+
+    vals = [0.75, 12.0, 0.1 + 0.2, 1234567.891, 1e-7, 0.0001, 123456789012345.0, 1e16, 0.000012345678901234,
+            2.5e-5, 100000000000.0, 999999999999.5, -0.5, 0.0, 1.0000000000005]
+    df = spark.createDataFrame([(v,) for v in vals], "amount double")
+    eid = distribution_event_id(F.lit("QABC11"), F.lit(dt.date(2026, 1, 2)), F.lit(None).cast("date"), F.lit("dividend"),
+                                F.col("amount"), F.lit(None).cast("string"))
+    for r in df.select("amount", eid.alias("id")).collect():
+        assert r["id"] == f"QABC11:2026-01-02::dividend:{'%.12g' % r['amount']}:unknown"
