@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.llm import exact_dedup, mixing, pieces, simhash, toxicity
+from fundlake.llm import exact_dedup, lattice, main_text, mixing, passages, pieces, simhash, token_files, toxicity, wordpiece
+from fundlake.session import scratch_dir
 
 TOXIC_FROM = 0.3
 HELD_OUT = 2  # remainder of crc32(doc_id) by 4 that no model is fitted on
@@ -67,3 +68,32 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, checked by decoding."""
     return pieces.encode_pieces(read(spark, folder, "documents"), model_file("piece_bpe_32k.model"))
+
+
+def token_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token-id files of all documents and read back each document's place and checksum."""
+    path = scratch_dir(spark, "token-files")
+    token_files.write_token_files(read(spark, folder, "documents"), model_file("word_bpe_49k.json").decode(), 1, path)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Greedy word-piece length of every document."""
+    return wordpiece.count_tokens(read(spark, folder, "documents"), model_file("piece_bpe_32k.model"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand in a passage of 13 words or more of an earlier document."""
+    cleaned = passages.remove_repeated_passages(read(spark, folder, "documents"), width=13)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings linked by a cosine of 0.9 or more, and the groups they form."""
+    return lattice.near_duplicate_vectors(read(spark, folder, "embeddings"), least=0.9)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text.extract_main_text(read(spark, folder, "pages"))
