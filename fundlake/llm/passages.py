@@ -47,20 +47,23 @@ def window_hashes(words: list[bytes], width: int) -> np.ndarray:
 
 
 def _rows(keys: np.ndarray, docs: np.ndarray, windows: np.ndarray, firsts: np.ndarray) -> pa.RecordBatch:
-    """A row for each key: its entries packed as bytes."""
+    """A row for each key: its entries packed as bytes; ``firsts`` may be left out."""
     order = np.argsort(keys, kind="stable")
-    keys, columns = keys[order], [docs[order], windows[order], firsts[order]]
+    keys, columns = keys[order], [docs[order], windows[order], firsts[order] if len(firsts) else firsts]
     cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)] if len(keys) else [0]
     packed = [pa.array([c[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary()) for c in columns]
     return pa.record_batch([pa.array(keys[cuts[:-1]].astype(np.int64)), *packed], names=["shard", "docs", "windows", "firsts"])
 
 
-def _confirm_here(docs: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order of the entries by window and document, and each window's smallest document."""
-    order = np.lexsort((docs, windows))
-    docs, windows = docs[order], windows[order]
-    new = np.concatenate((np.ones(min(len(windows), 1), bool), windows[1:] != windows[:-1]))
-    return order, docs[new][np.cumsum(new) - 1]
+def _smallest_holder(docs: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """For each entry, the smallest document among those with its window."""
+    order = np.argsort(windows)
+    ordered = windows[order]
+    starts = np.flatnonzero(np.concatenate((np.ones(min(len(windows), 1), bool), ordered[1:] != ordered[:-1])))
+    firsts = np.empty_like(docs)
+    if len(docs):
+        firsts[order] = np.repeat(np.minimum.reduceat(docs[order], starts), np.diff([*starts, len(docs)]))
+    return firsts
 
 
 def _gather(width: int, shards: int) -> Callable:
@@ -72,18 +75,17 @@ def _gather(width: int, shards: int) -> Callable:
     """
     def send(ids: list[int], found: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         docs, windows = np.repeat(np.array(ids, np.int64), list(map(len, found))), np.concatenate(found)
-        order, firsts = _confirm_here(docs, windows)
-        docs, windows = docs[order], windows[order]
-        first = docs == firsts
-        owner = (windows >> np.uint64(20)) % np.uint64(shards)
-        yield _rows(owner[first], docs[first], windows[first], firsts[first])
+        firsts = _smallest_holder(docs, windows)
+        owner, first = (windows >> np.uint64(20)) % np.uint64(shards), docs == firsts
+        # Entries stay in order of document, so that only the windows take room in the shuffle.
+        yield _rows(owner[first], docs[first], windows[first], firsts[:0])
         yield _rows((shards + owner)[~first], docs[~first], windows[~first], firsts[~first])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, found, size = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                windows = np.unique(window_hashes((text.as_py() or "").encode("utf-8", "replace").split(), width))
+                windows = window_hashes((text.as_py() or "").encode("utf-8", "replace").split(), width)
                 if doc_id is not None and len(windows):
                     ids.append(doc_id)
                     found.append(windows)
@@ -102,61 +104,65 @@ def _confirm(shards: int) -> Callable:
         docs, windows, firsts = (np.frombuffer(b"".join(group.column(name).to_pylist()), kind)
                                  for name, kind in (("docs", np.int64), ("windows", np.uint64), ("firsts", np.int64)))
         if group.column("shard")[0].as_py() < shards:
-            order, firsts = _confirm_here(docs, windows)
-            docs, windows = docs[order], windows[order]
+            firsts = _smallest_holder(docs, windows)
         later = firsts < docs
         rows = _rows(docs[later], docs[later], windows[later], firsts[later])
         return pa.table([rows.column(0), rows.column(2), rows.column(3)], names=["of_doc", "windows", "firsts"])
     return confirm
 
 
-def _letter(number: int) -> str:
-    """A character of its own for each number, leaving out the surrogates."""
-    return chr(number if number < 0xD800 else number + 0x800)
+class _Letters(dict):
+    """A character of its own for each word, leaving out zero and the surrogates."""
 
+    def __missing__(self, word: bytes) -> str:
+        number = 1 + len(self) % 0x10F7FE
+        self[word] = letter = chr(number if number < 0xD800 else number + 0x800)
+        return letter
 
-def _compile(docs: list[tuple], width: int) -> tuple[ahocorasick.Automaton, dict[bytes, str]]:
-    """Automaton of the passages confirmed for these documents, each word being one character."""
-    letters: dict[bytes, str] = {}
-    automaton = ahocorasick.Automaton()
-    for words, windows, firsts in docs:
+
+def _clean(docs: list[tuple], width: int) -> Iterator[list[bytes]]:
+    """Words that each of (doc_id, words, windows, firsts) keeps.
+
+    Compiles the passages confirmed for these documents to one automaton, each word being one
+    character, and streams the documents that hold any of them through it.
+    """
+    letters, automaton, streams = _Letters(), ahocorasick.Automaton(), []
+    for _, words, windows, firsts in docs:
         if not len(windows):
+            streams.append("")
             continue
         order = np.argsort(windows)
+        windows, firsts = windows[order], firsts[order]
         hashes = window_hashes(words, width)
-        place = np.minimum(np.searchsorted(windows[order], hashes), len(windows) - 1)
-        held = np.flatnonzero(windows[order][place] == hashes)
-        for start, first in zip(held.tolist(), firsts[order][place[held]].tolist(), strict=True):
-            key = "".join([letters.get(w) or letters.setdefault(w, _letter(len(letters) + 1))
-                           for w in words[start:start + width]])
-            automaton.add_word(key, min(first, automaton.get(key, first)))
+        place = np.minimum(np.searchsorted(windows, hashes), len(windows) - 1)
+        held = np.flatnonzero(windows[place] == hashes)
+        stream = "".join([letters[word] for word in words])
+        streams.append(stream)
+        for start, first in zip(held.tolist(), firsts[place[held]].tolist(), strict=True):
+            passage = stream[start:start + width]
+            automaton.add_word(passage, min(first, automaton.get(passage, first)))
     automaton.make_automaton()
-    return automaton, letters
+    for (doc_id, words, *_), stream in zip(docs, streams, strict=True):
+        ends = [end for end, first in automaton.iter(stream) if first < doc_id] if stream else []
+        if ends:
+            depth = np.bincount(np.array(ends) + 1 - width, minlength=len(words) + 1) - np.bincount(
+                np.array(ends) + 1, minlength=len(words) + 1)
+            words = [words[i] for i in np.flatnonzero(np.cumsum(depth[:-1]) == 0)]
+        yield words
 
 
 def _remove(width: int) -> Callable:
-    """Stream documents through their shard's automaton and drop the words that its matches cover."""
+    """Clean documents block by block."""
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, DOCS_PER_AUTOMATON):
                 part = batch.slice(at, DOCS_PER_AUTOMATON)
-                docs = [((text.as_py() or "").encode("utf-8", "replace").split(),
+                docs = [(doc_id, (text.as_py() or "").encode("utf-8", "replace").split(),
                          np.frombuffer(b"".join(windows.as_py() or ()), np.uint64),
                          np.frombuffer(b"".join(firsts.as_py() or ()), np.int64))
-                        for text, windows, firsts in zip(*part.columns[1:], strict=True)]
-                automaton, letters = _compile(docs, width)
-                rows = []
-                for doc_id, (words, *_) in zip(part.column(0).to_pylist(), docs, strict=True):
-                    kept = words
-                    if letters and doc_id is not None:
-                        depth = np.zeros(len(words) + 1, np.int64)
-                        for end, first in automaton.iter("".join([letters.get(w, "\0") for w in words])):
-                            if first < doc_id:
-                                depth[end - width + 1] += 1
-                                depth[end + 1] -= 1
-                        if depth.any():
-                            kept = [words[i] for i in np.flatnonzero(np.cumsum(depth[:-1]) == 0)]
-                    rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
+                        for doc_id, text, windows, firsts in zip(part.column(0).to_pylist(), *part.columns[1:], strict=True)]
+                rows = [(len(words), len(words) - len(kept), b" ".join(kept).decode())
+                        for (_, words, *_), kept in zip(docs, _clean(docs, width), strict=True)]
                 yield pa.record_batch([part.column(0), *map(pa.array, zip(*rows, strict=True))],
                                       names=["doc_id", "n_words", "n_removed", "kept_text"])
     return remove
