@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SHARD_WINDOWS = 1 << 21  # windows that one shard confirms
+SHARD_WINDOWS = 1 << 19  # windows that one shard confirms
 FLUSH_WINDOWS = 1 << 20  # windows that a task gathers before it sends them
 DOCS_PER_AUTOMATON = 256
 WORDS_AT_ONCE = 1 << 16
@@ -31,9 +31,23 @@ def _tables(size: int) -> list[np.ndarray]:
     return _powers
 
 
-def window_hashes(words: list[bytes], width: int) -> np.ndarray:
-    """64-bit hash of every run of ``width`` words; equal runs have equal hashes wherever they stand."""
-    found = []
+def _smallest_near(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` values in a row."""
+    span = 1
+    while span < width:
+        step = min(span, width - span)
+        values, span = np.minimum(values[:-step], values[step:]), span + step
+    return values
+
+
+def window_hashes(words: list[bytes], width: int, places: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hash of every run of ``width`` words, and with ``places`` a number that tells its shard.
+
+    Equal runs have equal hashes and places wherever they stand.  The place is the smallest
+    hash of a shorter run inside, which neighbouring runs mostly share, so that a long passage
+    goes to few shards.
+    """
+    found, near, short = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], width // 2 + 1
     for at in range(0, len(words) - width + 1, WORDS_AT_ONCE):
         part = words[at:at + WORDS_AT_ONCE + width - 1]
         text = np.frombuffer(b" ".join(part), np.uint8)
@@ -41,9 +55,13 @@ def window_hashes(words: list[bytes], width: int) -> np.ndarray:
         sums = np.zeros(len(text) + 1, np.uint64)
         np.cumsum(BYTE_VALUES[text] * power[:len(text)], out=sums[1:])
         ends = np.cumsum(np.fromiter(map(len, part), np.int64, len(part)) + 1) - 1
-        starts = np.concatenate(([0], ends[:-1] + 1))[: len(part) - width + 1]
-        found.append((sums[ends[width - 1:]] - sums[starts]) * inverse[starts])
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+        starts = np.concatenate(([0], ends[:-1] + 1))
+        from_start, to_end, scale = sums[starts], sums[ends], inverse[starts]
+        found.append((to_end[width - 1:] - from_start[:len(part) - width + 1]) * scale[:len(part) - width + 1])
+        if places:
+            inside = (to_end[short - 1:] - from_start[:len(part) - short + 1]) * scale[:len(part) - short + 1]
+            near.append(_smallest_near(inside, width - short + 1) * np.uint64(BASE) >> np.uint64(24))
+    return np.concatenate(found), np.concatenate(near)
 
 
 def _rows(keys: np.ndarray, docs: np.ndarray, windows: np.ndarray, firsts: np.ndarray) -> pa.RecordBatch:
@@ -73,10 +91,11 @@ def _gather(width: int, shards: int) -> Callable:
     for the others it is confirmed at once.  So even a passage that a third of all documents
     hold reaches its shard only once per task and flush.
     """
-    def send(ids: list[int], found: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        docs, windows = np.repeat(np.array(ids, np.int64), list(map(len, found))), np.concatenate(found)
+    def send(ids: list[int], found: list[tuple]) -> Iterator[pa.RecordBatch]:
+        windows, places = map(np.concatenate, zip(*found, strict=True))
+        docs = np.repeat(np.array(ids, np.int64), [len(own) for own, _ in found])
         firsts = _smallest_holder(docs, windows)
-        owner, first = (windows >> np.uint64(20)) % np.uint64(shards), docs == firsts
+        owner, first = places % np.uint64(shards), docs == firsts
         # Entries stay in order of document, so that only the windows take room in the shuffle.
         yield _rows(owner[first], docs[first], windows[first], firsts[:0])
         yield _rows((shards + owner)[~first], docs[~first], windows[~first], firsts[~first])
@@ -85,11 +104,11 @@ def _gather(width: int, shards: int) -> Callable:
         ids, found, size = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                windows = window_hashes((text.as_py() or "").encode("utf-8", "replace").split(), width)
-                if doc_id is not None and len(windows):
+                windows = window_hashes((text.as_py() or "").encode("utf-8", "replace").split(), width, places=True)
+                if doc_id is not None and len(windows[0]):
                     ids.append(doc_id)
                     found.append(windows)
-                    size += len(windows)
+                    size += len(windows[0])
                 if size >= FLUSH_WINDOWS:
                     yield from send(ids, found)
                     ids, found, size = [], [], 0
@@ -133,7 +152,7 @@ def _clean(docs: list[tuple], width: int) -> Iterator[list[bytes]]:
             continue
         order = np.argsort(windows)
         windows, firsts = windows[order], firsts[order]
-        hashes = window_hashes(words, width)
+        hashes, _ = window_hashes(words, width)
         place = np.minimum(np.searchsorted(windows, hashes), len(windows) - 1)
         held = np.flatnonzero(windows[place] == hashes)
         stream = "".join([letters[word] for word in words])
