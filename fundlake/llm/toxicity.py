@@ -96,14 +96,16 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _lexicon(rows: Iterable, toxic: int, clean: int, size: int) -> dict[str, float]:
-    """The strongest stems, none of which contains another; weights are log ratios of document frequency."""
+    """The strongest stems, none of which begins another; weights are log ratios of document frequency."""
     weights = {row.stem: math.log((row.toxic + 0.5) / (toxic + 1) * (clean + 1) / (row.clean + 0.5)) for row in rows}
     support = {row.stem: row.toxic for row in rows}
     kept: dict[str, float] = {}
+    beginnings: set[str] = set()
     for stem in sorted(weights, key=lambda s: (-weights[s] * support[s], s)):
-        if len(kept) < size and not any(stem[:n] in kept for n in range(1, len(stem))):
-            kept = {s: w for s, w in kept.items() if not s.startswith(stem)} if len(stem) < 8 else kept
+        own = {stem[:n] for n in range(1, len(stem) + 1)}
+        if len(kept) < size and stem not in beginnings and not own & kept.keys():
             kept[stem] = weights[stem]
+            beginnings |= own
     return {f" {stem}": weight for stem, weight in kept.items()}
 
 
@@ -139,25 +141,30 @@ def _fit_curve(weight: np.ndarray, words: np.ndarray, toxic: np.ndarray, steps:
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, lexicon_size: int = 3_000,
-        min_docs: int = 3) -> ToxicityModel:
+        min_docs: int = 3, evidence: float = 8.0) -> ToxicityModel:
     """Learn lexicon, exception phrases and curve from labelled documents.
 
     ``labels`` holds (doc_id, toxic 0 or 1).  Of either label, at most half of
-    ``sample_rows`` are used, picked by a hash of the id; null labels are left out.
-    Stems count as lexicon when at least 20 times as frequent in toxic documents; a
-    phrase around a stem is an exception when clean documents hold it more often.
+    ``sample_rows`` are used, picked by a hash of the id; null labels are left out and
+    copies of a text count once.
+    Stems count as lexicon when at least 20 times as frequent in toxic documents, and when
+    chance would do that in one of exp(``evidence``) stems only; a phrase around a stem is an exception when clean documents hold it more often.
     Without toxic labels the lexicon is empty and every score is low.
     """
     sample = (labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int"))
               .orderBy(F.xxhash64("doc_id"), "doc_id"))
     sample = sample.where("toxic = 1").limit(sample_rows // 2).unionByName(sample.where("toxic = 0").limit(sample_rows // 2))
-    chosen = table(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic"), "labelled")
+    chosen = table(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
+                   .dropDuplicates(["text", "toxic"]), "labelled")
     sizes = {row.toxic: row["count"] for row in chosen.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
+    held, innocent, rate = F.col("toxic"), F.col("clean"), toxic / max(toxic + clean, 1)
+    surprise = held * F.log(held / ((held + innocent) * max(rate, 1e-9))) + F.when(
+        innocent > 0, innocent * F.log(innocent / ((held + innocent) * max(1 - rate, 1e-9)))).otherwise(0.0)
     ratio = (F.col("toxic") + 0.5) / (toxic + 1) * (clean + 1) / (F.col("clean") + 0.5)
     stems = (chosen.mapInArrow(_count_stems, "stem string, clean bigint, toxic bigint")
              .groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-             .where((F.col("toxic") >= min_docs) & (ratio >= 20)).orderBy(F.desc(F.log(ratio) * F.col("toxic")), "stem")
+             .where((F.col("toxic") >= min_docs) & (ratio >= 20) & (surprise >= evidence)).orderBy(F.desc(F.log(ratio) * F.col("toxic")), "stem")
              .limit(10 * lexicon_size).collect())
     model = ToxicityModel(_lexicon(stems, toxic, clean, lexicon_size), frozenset())
     seen = table(chosen.mapInArrow(_contexts(model), "toxic int, words bigint, weight double, phrases array<string>"),
@@ -167,6 +174,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, lexicon_s
                .where((F.col("clean") >= min_docs) & (F.col("clean") * (toxic + 1) > F.col("toxic") * (clean + 1)))
                .orderBy(F.desc("clean"), "phrase").limit(lexicon_size).collect())
     facts = seen.select("toxic", "words", "weight").toPandas()
+    if not toxic or not clean:
+        return model
     curve = _fit_curve(facts.weight.to_numpy(float), facts.words.to_numpy(float), facts.toxic.to_numpy(float))
     return ToxicityModel(model.lexicon, frozenset(row.phrase for row in phrases), curve)
 
