@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 SEGMENT_TOKENS = 1 << 21  # a segment ends with the document that reaches this many ids
-CACHE_WORDS = 300_000
+CACHE_WORDS = 600_000
 SIGNS = b".,!?*#$%&;:"  # always parted from a letter or digit before them
 SEGMENT_SCHEMA = ("part int, before bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, "
                   "ranked array<int>, control binary, data binary")
@@ -45,8 +45,8 @@ def unpack(control: bytes, data: bytes, size: int) -> np.ndarray:
 class WordIds(dict):
     """Ids of words parted by white space, looked up when seen before.
 
-    Only for tokenizers that drop white space and never join characters across it, so that
-    a text's ids are its words' ids in a row.
+    Only for tokenizers that lower-case, drop white space and never join characters across
+    it, so that a text's ids are its words' ids in a row.
     """
 
     def __init__(self, tokenizer: str) -> None:
@@ -57,6 +57,8 @@ class WordIds(dict):
         core, text = word.rstrip(SIGNS), word.decode()
         if core != word and core.decode()[-1:].isalnum():
             ids = self[core] + self[word[len(core):]]
+        elif word.isalpha():  # ASCII letters only: nothing to normalise or part
+            ids = [token.id for token in self.whole.model.tokenize(text.lower())]
         elif "<|" in text:  # may hold a special token, which only the whole tokenizer finds
             ids = self.whole.encode(text, add_special_tokens=False).ids
         else:
@@ -69,7 +71,8 @@ class WordIds(dict):
         if len(self) > CACHE_WORDS:
             self.clear()
         ids: list[int] = []
-        for word in map(self.__getitem__, text.encode("utf-8", "replace").split()):
+        raw = text.encode("utf-8", "replace")
+        for word in map(self.__getitem__, (raw if b"<|" in raw else raw.lower()).split()):
             ids += word
         return ids
 
