@@ -31,7 +31,9 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("rows", T.LongType()),
     T.StructField("errors", T.LongType()),
 ])
+LANDING_STAGES = ["land_prices", "land_distributions", "land_fundamentals"]
 CANON_STAGES = ["funds", "prices", "distributions", "fundamentals", "snapshots"]
+DAILY_STAGES = ["universe", *LANDING_STAGES, *CANON_STAGES, "gate", "publish"]
 
 
 @dataclass
@@ -43,6 +45,13 @@ class RunReport:
     def add(self, stage: str, status: str, rows: int | None = None, errors: int | None = None) -> None:
         self.stages.append((stage, status, rows, errors))
 
+    def stop(self, stages: list[str]) -> None:
+        """Note the failure at hand: the first stage without a row failed, those after it are skipped."""
+        self.failure = traceback.format_exc()
+        done = {stage for stage, *_ in self.stages}
+        for i, stage in enumerate([s for s in stages if s not in done]):
+            self.add(stage, "skipped" if i else "failed", None, None if i else 1)
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(self.stages, REPORT_SCHEMA)
 
@@ -207,6 +216,7 @@ def daily_refresh(lake: Lake, fund_pages: DataFrame, responses: DataFrame, setti
                 rows, errors = land_responses(lake, responses, module, landed_universe)
                 report.add(stage, "ok", rows, errors)
             except Exception:
+                report.failure = traceback.format_exc()
                 report.add(stage, "failed", 0, 1)
         ensure_tables(lake)
         failed = False
@@ -241,8 +251,7 @@ def daily_refresh(lake: Lake, fund_pages: DataFrame, responses: DataFrame, setti
             report.add("publish", "skipped", 0, 0)
         return report
     except Exception:
-        report.failure = traceback.format_exc()
-        report.add("run", "failed", None, 1)
+        report.stop(DAILY_STAGES)
         return report
     finally:
         write_text(spark, lake.path("reports", f"{settings.run_id}.json"), report.to_json())
@@ -256,13 +265,19 @@ def previous_month(as_of: dt.date) -> str:
 
 def monthly_refresh(lake: Lake, archives: DataFrame, fund_pages: DataFrame, responses: DataFrame,
                     settings: RunSettings, month: str | None = None) -> RunReport:
-    """The monthly run: land one month of filings (default the previous month), run the daily refresh with the monthly tag."""
+    """The monthly run: land one month of filings (default the previous month), run the daily refresh with the monthly tag.
+
+    When the filings can't be landed the run stops there, so that no version is published
+    and no write-once tag is spent without them.
+    """
     month = month or previous_month(settings.as_of)
     report = RunReport(run_id=settings.run_id)
     try:
         report.add("land_filings", "ok", land_filings(lake, archives, settings.run_ts, month), 0)
     except Exception:
-        report.add("land_filings", "failed", 0, 1)
+        report.stop(["land_filings", *DAILY_STAGES])
+        write_text(lake.spark, lake.path("reports", f"{settings.run_id}.json"), report.to_json())
+        return report
     tag = f"data-v{month.replace('-', '.')}"
     tagged = RunSettings(**{**settings.__dict__, "monthly_tag": tag})
     return daily_refresh(lake, fund_pages, responses, tagged, report)

@@ -35,6 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="fundlake-")
         spark.conf.set(CHECKPOINT_CONF, current)
         spark.sparkContext.setCheckpointDir(current)

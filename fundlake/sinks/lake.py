@@ -31,6 +31,8 @@ INGEST_DAY = "ingest_date"
 MONTH = "month"
 
 # Canonical tables and the date column their month partition comes from.
+# Keys without the partition date: an update can move such a row to another month.
+MOVABLE_KEYS = {"distributions": "event_id"}
 CANON_PARTITION_DATES = {"prices": "trade_date", "distributions": "ex_date", "fundamentals": "as_of"}
 
 
@@ -156,7 +158,7 @@ class Lake:
         The merged rows are staged once in a fresh folder (the upsert reads
         the table it replaces).  Change counts come from the staged copy; the
         months with an insert or update (a short list, bounded by the
-        calendar) are then swapped into the table with dynamic partition
+        calendar), and those that a moved row has left, are then swapped into the table with dynamic partition
         overwrite, so untouched months are never rewritten.  Unpartitioned
         tables are rewritten whole from the staged copy.
         """
@@ -178,7 +180,22 @@ class Lake:
         if date_col is None:
             staged.drop(CHANGE).write.mode("overwrite").parquet(target)
             return counts
-        months = [r[MONTH] for r in staged.where(F.col(CHANGE).isin("inserted", "updated")).select(MONTH).distinct().collect()]
+        changed = staged.where(F.col(CHANGE).isin("inserted", "updated"))
+        months = {r[MONTH] for r in changed.select(MONTH).distinct().collect()}
+        key = MOVABLE_KEYS.get(name)
+        left = set()
+        if key and counts["updated"] and exists(self.spark, target):
+            # A row whose date moved to another month must also go from the month it was in.
+            before = self.spark.read.parquet(target).select(key, F.col(MONTH).alias("month_before"))
+            moved = staged.where(F.col(CHANGE) == "updated").join(before, key).where(F.col("month_before") != F.col(MONTH))
+            left = {r["month_before"] for r in moved.select("month_before").distinct().collect()}
+        if left:
+            months |= left
+            present = {r[MONTH] for r in staged.where(F.col(MONTH).isin(*left)).select(MONTH).distinct().collect()}
+            if left - present:
+                # Dynamic overwrite can't clear a month that has no rows left, so the table is written whole.
+                staged.drop(CHANGE).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(MONTH).parquet(target)
+                return counts
         if months:
             (
                 staged.where(F.col(MONTH).isin(*months)).drop(CHANGE)

@@ -177,7 +177,7 @@ def scan_distributions(responses: DataFrame, with_payload: bool = False) -> Data
     ex_date comes from lastDatePrior (rows whose ex_date does not parse are
     dropped), announce_date from approvedOn, record_date from recordDate,
     payment_date from paymentDate (NULL when absent or unparsable); amount is
-    the rate; kind comes from the label; source is 'brapi'; the event id is
+    the rate, 0 when absent; kind comes from the label; source is 'brapi'; the event id is
     built from the event's fields.
     """
     req = _requests(responses, "dividends")
@@ -191,7 +191,7 @@ def scan_distributions(responses: DataFrame, with_payload: bool = False) -> Data
         parse_vendor_date(F.col("d.approvedOn")).alias("announce_date"),
         parse_vendor_date(F.col("d.recordDate")).alias("record_date"),
         parse_vendor_date(F.col("d.paymentDate")).alias("payment_date"),
-        F.col("d.rate").alias("amount"),
+        F.coalesce("d.rate", F.lit(0.0)).alias("amount"),
         distribution_kind(F.col("d.label")).alias("kind"),
         F.lit("brapi").alias("source"),
         "ingested_at",

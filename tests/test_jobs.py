@@ -135,3 +135,31 @@ def test_universe_refresh_dry_run_appends_nothing(spark, small_lake):
     assert rows > 0 and lake.read_raw("raw_fund_list", schemas.RAW_FUND_LIST).count() == before + rows
     again, _ = refresh.refresh_universe(lake, pages, filings, runs.RUN_TS, runs.UNIVERSE_YEAR)
     assert again == 0
+
+
+def test_event_moved_to_another_month_is_stored_once(spark):
+    """Invented events: one moves from a month that keeps another event, then the other leaves its month empty."""
+    lake = Lake.fresh(spark, "t-moved")
+    lake.ensure_canon("distributions", schemas.CANON_DISTRIBUTIONS)
+
+    def store(*events):
+        blank = dict.fromkeys(schemas.CANON_DISTRIBUTIONS.fieldNames())
+        rows = [tuple((blank | {"event_id": i, "ticker": "AAAB11", "ex_date": day, "amount_per_share": amount}).values())
+                for i, day, amount in events]
+        target = lake.read_canon("distributions", schemas.CANON_DISTRIBUTIONS)
+        lake.write_upsert("distributions", upsert.upsert_distributions(target, spark.createDataFrame(rows, schemas.CANON_DISTRIBUTIONS)))
+        return sorted((r.event_id, r.ex_date.month) for r in lake.read_canon("distributions", schemas.CANON_DISTRIBUTIONS).collect())
+
+    assert store(("a", dt.date(2026, 1, 5), 1.0), ("b", dt.date(2026, 1, 9), 1.0)) == [("a", 1), ("b", 1)]
+    assert store(("a", dt.date(2026, 2, 5), 2.0)) == [("a", 2), ("b", 1)]
+    assert store(("b", dt.date(2026, 3, 9), 2.0)) == [("a", 2), ("b", 3)]
+
+
+def test_monthly_run_stops_when_filings_fail(spark, small_lake):
+    lake = Lake.fresh(spark, "t-monthly", history=small_lake)
+    settings = refresh.RunSettings(runs.AS_OF, runs.RUN_TS, 2025, min_funds=1, run_id="broken")
+    unreadable = spark.createDataFrame([(1,)], "archive_id bigint")
+    report = refresh.monthly_refresh(lake, unreadable, read_table(spark, small_lake, "fund_list_responses"),
+                                     read_table(spark, small_lake, "quote_responses"), settings)
+    assert [s[1] for s in report.stages] == ["failed"] + ["skipped"] * len(refresh.DAILY_STAGES) and report.failure
+    assert not exists(spark, lake.path("published"))

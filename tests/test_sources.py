@@ -1,4 +1,7 @@
-"""Scans of vendor JSON, exchange fixed-width lines and regulator archives built in the test."""
+"""Scans of vendor JSON, exchange fixed-width lines and regulator archives.
+
+All funds, figures and files here are invented for the tests.
+"""
 
 from __future__ import annotations
 
@@ -7,199 +10,121 @@ import io
 import json
 import zipfile
 
+import pytest
 
 from fundlake.sources import exchange, regulator, vendor
 
-D = dt.date
-TS = dt.datetime(2026, 6, 30, 12, 0)
-
-
-def responses(spark, items):
-    return spark.createDataFrame(
-        [(i + 1, t, m, json.dumps(b), TS) for i, (t, m, b) in enumerate(items)],
-        "response_id bigint, ticker string, module string, body string, ingested_at timestamp",
-    )
-
-
-def test_list_pages(spark):
-    # Made-up list pages in the vendor's shape.
-    page1 = {"stocks": [
-        {"stock": "XPLG11", "name": "XPLG", "longName": "Logistics Fund", "sector": "Fundos Imobiliários/Logística"},
-        {"stock": "KNCR11", "name": "KNCR", "longName": "", "sector": "Papel/CRI"},
-        {"stock": "abc123", "name": "x", "sector": "Outros"},
-    ], "hasNextPage": True}
-    page2 = {"stocks": [{"stock": " knri11 ", "name": "KNRI", "longName": "KNRI11", "sector": "Híbrido"}], "hasNextPage": False}
-    pages = spark.createDataFrame(
-        [(1, 1, json.dumps(page1), TS), (2, 2, json.dumps(page2), TS)], "response_id bigint, page bigint, body string, ingested_at timestamp"
-    )
-    out = {r["ticker"]: r for r in vendor.scan_fund_list(pages).collect()}
-    assert set(out) == {"XPLG11", "KNCR11", "KNRI11"}
-    assert (out["XPLG11"]["segment"], out["KNCR11"]["segment"], out["KNRI11"]["segment"]) == ("logistic", "paper", "hybrid")
-    assert out["KNCR11"]["name"] == "KNCR"
-    assert out["KNRI11"]["mandate"] == "hybrid"
-
-
-def test_price_history(spark):
-    bars = [{"date": 1767225600 + 86400 * i, "open": 1.0, "high": 2.0, "low": 0.5, "close": c, "volume": 10}
-            for i, c in enumerate([100.8, 101.6, 102.5])]
-    bars.append({"date": 1767225600 + 86400 * 3, "close": None})
-    df = responses(spark, [
-        ("xplg11", "history", {"results": [{"symbol": "OTHER11", "historicalDataPrice": bars}]}),
-        ("XPLG11", "history", {"error": True, "message": "not found"}),
-        ("XPLG11", "history", {"results": []}),
-        ("BAD 11", "history", {"results": [{"historicalDataPrice": bars}]}),
-    ])
-    out = vendor.scan_price_history(df).orderBy("trade_date").collect()
-    assert len(out) == 4
-    assert out[0]["ticker"] == "XPLG11" and out[0]["trade_date"] == D(2026, 1, 1) and out[0]["close"] == 100.8
-    assert (out[3]["close"], out[3]["open"], out[3]["volume"]) == (0.0, 0.0, 0)
-
-
-def test_distributions(spark):
-    events = [
-        {"rate": 0.75, "label": "DIVIDEND", "lastDatePrior": "2025-12-30", "paymentDate": "2026-01-10"},
-        {"rate": 0.74, "label": "DIVIDEND", "lastDatePrior": "30/11/2025", "approvedOn": "2025-11-20T22:00:00-03:00"},
-        {"rate": 0.12, "label": " amortizacao ", "lastDatePrior": "2025-10-30"},
-        {"rate": 0.5, "label": "JCP", "lastDatePrior": "N/D"},
-    ]
-    df = responses(spark, [("XPLG11", "dividends", {"results": [{"dividendsData": {"cashDividends": events}}]})])
-    out = {r["ex_date"]: r for r in vendor.scan_distributions(df).collect()}
-    assert len(out) == 3
-    assert out[D(2025, 10, 30)]["kind"] == "amortization"
-    assert out[D(2025, 11, 30)]["announce_date"] == D(2025, 11, 21)
-    assert out[D(2025, 12, 30)]["event_id"] == "XPLG11:2025-12-30:2026-01-10:dividend:0.75:brapi"
-
-
-def test_fundamentals(spark):
-    df = responses(spark, [
-        ("XPLG11", "fundamentals", {"results": [{"defaultKeyStatistics": {"bookValue": 98.5, "priceToBook": 1.04},
-                                                 "financialData": {"totalAssets": 5e9}}]}),
-        ("HGLG11", "fundamentals", {"results": [{"defaultKeyStatistics": {"bookValue": 98.5, "priceToBook": 0}}]}),
-        ("KNRI11", "fundamentals", {"results": []}),
-    ])
-    out = {r["ticker"]: r for r in vendor.scan_fundamentals(df).collect()}
-    assert (out["XPLG11"]["nav_per_share"], out["XPLG11"]["pvp"], out["XPLG11"]["assets_total"]) == (98.5, 1.04, 5e9)
-    assert (out["HGLG11"]["pvp"], out["HGLG11"]["assets_total"]) == (None, None)
-    assert "KNRI11" not in out
-    errors = vendor.response_errors(df, "fundamentals").collect()
-    assert [(e["ticker"], e["reason"]) for e in errors] == [("KNRI11", "empty_results")]
-
-
-def quote_line(ticker="XPLG11", date="20260105", prices=(10080, 10100, 9950, 10090), volume=1200000):
-    line = bytearray(b" " * 245)
-
-    def put(start, text):
-        line[start - 1:start - 1 + len(text)] = text
-
-    put(1, b"01")
-    put(3, date.encode())
-    put(13, ticker.ljust(12).encode())
-    for start, value in zip((57, 70, 83, 109), prices):
-        put(start, str(value).zfill(13).encode())
-    put(153, str(volume).zfill(18).encode())
-    return bytes(line)
-
-
-def test_fixed_width(spark):
-    lines = [
-        b"00COTAHIST.2026BOVESPA 20260105".ljust(245),
-        quote_line(),
-        quote_line(ticker="PETR4"),
-        quote_line(date="20260230"),
-        quote_line()[:150],
-        quote_line().replace(b"0000000010090", b"00000000ABC12"),
-        b"99COTAHIST".ljust(245),
-    ]
-    df = spark.createDataFrame([(i + 1, "COTAHIST_D05012026.TXT", bytearray(l)) for i, l in enumerate(lines)],
-                               "line_id bigint, file_name string, line binary")
-    bars = exchange.scan_fixed_width_quotes(df).collect()
-    assert len(bars) == 1
-    b = bars[0]
-    assert (b["ticker"], b["trade_date"], b["open"], b["high"], b["low"], b["close"], b["volume"]) == (
-        "XPLG11", D(2026, 1, 5), 100.8, 101.0, 99.5, 100.9, 1200000)
-    reasons = {r["line_id"]: r["reject_reason"] for r in exchange.quarantine_rejects(df).collect()}
-    assert reasons == {2: None, 4: "bad_date", 5: "short_record", 6: "bad_number"}
-
-
-def archive(members: dict[str, bytes]) -> bytes:
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as z:
-        for name, data in members.items():
-            z.writestr(name, data)
-    return buf.getvalue()
-
-
-# Made-up monthly filings of two funds in three sections.
-GERAL = (
-    "CNPJ_Fundo_Classe;Data_Referencia;Tipo_Fundo_Classe;Nome_Fundo_Classe;Codigo_ISIN;Mandato;Segmento_Atuacao;"
-    "Mercado_Negociacao_Bolsa;Nome_Administrador\r\n"
-    "11.728.688/0001-47;2026-01-01;FII;Fundo Log;BRXPLGCTF005;Renda;Logística;S;Admin A\r\n"
-    "22.000.000/0001-00;2026-01-01;FII;Fundo Papel;BRHGLGCTF004;Títulos e Valores Mobiliários;Papel;S;Admin B\r\n"
-)
-COMPLEMENTO = (
-    "CNPJ_Fundo_Classe;Data_Referencia;Total_Numero_Cotistas;Valor_Ativo;Patrimonio_Liquido;Cotas_Emitidas;"
-    "Valor_Patrimonial_Cotas;Percentual_Dividend_Yield_Mes;Percentual_Amortizacao_Cotas_Mes\r\n"
-    "11.728.688/0001-47;2026-01-01;120000;5.100.000.000,00;5.000.000.000,00;50.761.421;98,5;0,75;0,00\r\n"
-    "22.000.000/0001-00;2026-01-01;5000;1.000,00;900,00;10;90,00;1,10;0,00\r\n"
-)
-ATIVO = (
-    "Data_Referencia;CNPJ_Fundo_Classe;Total_Investido;Direitos_Bens_Imoveis\r\n"
-    "2026-01-01;11.728.688/0001-47;100,00;4.000.000.000,00\r\n"
-)
-
-
-def archives_frame(spark, files):
-    return spark.createDataFrame([(i + 1, name, bytearray(data)) for i, (name, data) in enumerate(files)],
-                                 "archive_id bigint, file_name string, content binary")
-
-
-def test_consolidation(spark):
-    z = archive({
-        "inf_mensal_fii_geral_2026.csv": GERAL.encode("utf-8"),
-        "inf_mensal_fii_complemento_2026.csv": COMPLEMENTO.encode("latin-1"),
-        "inf_mensal_fii_ativo_passivo_2026.csv": ATIVO.encode("utf-8"),
-        "leia-me.txt": b"text",
-    })
-    out = {r["cnpj"]: r for r in regulator.consolidate_filings(archives_frame(spark, [("inf_mensal_fii_2026.zip", z)])).collect()}
-    assert len(out) == 2
-    a = out["11728688000147"]
-    assert (a["ticker"], a["num_investors"], a["equity_total"], a["nav_per_share"]) == ("XPLG11", 120000, 5e9, 98.5)
-    assert a["vacancy_physical"] is None and a["segment"] == "logistic" and a["listed"] is True
-    assert a["assets_total"] == 5.1e9 and a["financial_asset_total"] == 100.0
-    assert json.loads(a["payload"])["records"]["geral"]["row_number"] == 2
-    assert out["22000000000100"]["mandate"] == "paper"
-
-
-def test_latin1_loose_file_and_registry(spark):
-    loose = "CNPJ_Fundo_Classe;Data_Referencia;Nome_Fundo_Classe;Codigo_ISIN;Mercado_Negociacao_Bolsa\r\n".replace("Nome", "N\xedome")
-    body = (loose + "11.728.688/0001-47;01/2026;Fund;BR0H6PCTF001;N\r\n").encode("latin-1")
-    geral = GERAL + ";2026-01-01;FII;Sem CNPJ;;Renda;;S;X\r\n11.111.111/0001-11;NOT-A-DATE;FII;Bad;;;;S;X\r\n"
-    files = [
-        ("inf_mensal_fii_geral_202601.csv", body),
-        ("inf_mensal_fii_2026.zip", archive({"inf_mensal_fii_geral_2026.csv": geral.encode(), "other.csv": b"a;b\r\n1;2\r\n"})),
-    ]
-    df = archives_frame(spark, files)
-    registry = regulator.scan_fund_registry(df).collect()
-    assert len(registry) == 3
-    assert sorted(r["ticker"] for r in registry) == ["", "HGLG11", "XPLG11"]
-    rejects = {(r["row_number"], r["reason"]) for r in regulator.quarantine_filing_rejects(df).collect()}
-    assert rejects == {(4, "empty_cnpj"), (5, "bad_reference_date")}
-
-
-def test_property_vacancy(spark):
-    body = ("CNPJ_Fundo_Classe;Data_Referencia;Classe;Nome_Imovel;Percentual_Vacancia;Percentual_Inadimplencia;"
-            "Percentual_Receitas_FII;Percentual_Locado;Percentual_Vendido\r\n"
-            "11.728.688/0001-47;2026-03-31;Galpão;Imóvel 1;3,50;0,76;100,00;96,50;0,00\r\n").encode("latin-1")
-    z = archive({"inf_trimestral_fii_imovel_2026.csv": body, "inf_trimestral_fii_imovel_contrato_2026.csv": body})
-    out = regulator.scan_property_vacancy(archives_frame(spark, [("inf_trimestral_fii_2026.zip", z)])).collect()
-    assert len(out) == 1
-    r = out[0]
-    assert (r["vacancy"], r["delinquency"], r["revenue_share"], r["leased"], r["sold"]) == (0.035, 0.76, 1.0, 0.965, 0.0)
-    assert r["property_class"] == "Galpão"
-
-
-def test_missing_key_header_is_rejected_whole(spark):
-    df = archives_frame(spark, [("inf_mensal_fii_sem_data.csv", b"CNPJ_Fundo_Classe;Valor_Ativo\r\n1;1,00\r\n")])
-    out = regulator.quarantine_filing_rejects(df).collect()
-    assert [(r["row_number"], r["reason"]) for r in out] == [(None, "missing_key_header")]
-    assert regulator.consolidate_filings(df).count() == 0
+INGESTED = dt.datetime(2026, 3, 9, 18, 30)
+RESPONSES = "response_id bigint, ticker string, module string, body string, ingested_at timestamp"
+
+
+def answer(spark, module, **results):
+    """One saved response per ticker; a result of None stands for an empty answer."""
+    rows = [(i, ticker, module, json.dumps({"results": [] if result is None else [result]}), INGESTED)
+            for i, (ticker, result) in enumerate(results.items())]
+    return spark.createDataFrame(rows, RESPONSES)
+
+
+@pytest.mark.parametrize(("sector", "segment"), [
+    ("Shoppings", "retail"), ("Lajes Corporativas / Escritórios", "office"), ("Fundo de Fundos", "fof"), ("?", "other")])
+def test_sector_of_a_listed_fund(spark, sector, segment):
+    body = json.dumps({"stocks": [{"stock": "wxyz11 ", "name": "Wxyz", "sector": sector}, {"stock": "W", "sector": sector}]})
+    pages = spark.createDataFrame([(9, 4, body, INGESTED)], "response_id bigint, page bigint, body string, ingested_at timestamp")
+    assert [(r.ticker, r.name, r.segment) for r in vendor.scan_fund_list(pages).collect()] == [("WXYZ11", "Wxyz", segment)]
+
+
+def test_bars_take_the_requested_ticker_and_zero_for_gaps(spark):
+    noon = int(dt.datetime(2026, 2, 27, 12, tzinfo=dt.timezone.utc).timestamp())
+    bars = {"symbol": "ELSE11", "historicalDataPrice": [{"date": noon, "close": 7.25, "volume": 3}, {"date": noon}, {"close": 1.0}]}
+    found = vendor.scan_price_history(answer(spark, "history", wxyz11=bars, OPQR11=None)).collect()
+    assert sorted((r.ticker, r.trade_date, r.open, r.close, r.volume) for r in found) == [
+        ("WXYZ11", dt.date(2026, 2, 27), 0.0, 0.0, 0), ("WXYZ11", dt.date(2026, 2, 27), 0.0, 7.25, 3)]
+
+
+def test_distribution_without_rate_counts_as_zero(spark):
+    events = [{"label": "AMORTIZAÇÃO", "lastDatePrior": "14/02/2026"}, {"rate": 3.5, "label": "RENDIMENTO", "lastDatePrior": "soon"},
+              {"rate": 0.0125, "label": "", "lastDatePrior": "2026-02-13", "recordDate": "2026-02-13T23:30:00-03:00"}]
+    found = vendor.scan_distributions(answer(spark, "dividends", WXYZ11={"dividendsData": {"cashDividends": events}})).collect()
+    assert {(r.ex_date.day, r.record_date and r.record_date.day, r.kind, r.amount) for r in found} == {
+        (14, None, "amortization", 0.0), (13, 14, "dividend", 0.0125)}
+    assert all("null" not in r.event_id for r in found)
+
+
+def test_zero_statistics_are_unknown(spark):
+    rows = answer(spark, "fundamentals", WXYZ11={"financialData": {"totalAssets": 0}}, OPQR11=None,
+                  STUV11={"defaultKeyStatistics": {"bookValue": 11.5}})
+    assert {r.ticker: (r.as_of, r.nav_per_share, r.assets_total) for r in vendor.scan_fundamentals(rows).collect()} == {
+        "WXYZ11": (INGESTED.date(), None, None), "STUV11": (INGESTED.date(), 11.5, None)}
+    assert [(r.ticker, r.reason) for r in vendor.response_errors(rows, "fundamentals").collect()] == [("OPQR11", "empty_results")]
+
+
+# First column (from 1), width and text of the fields of a quote record; money is in cents.
+QUOTE = {"kind": (1, 2, "01"), "day": (3, 8, "20260227"), "paper": (13, 12, "WXYZ11"), "open": (57, 13, "725"),
+         "high": (70, 13, "731"), "low": (83, 13, "719"), "close": (109, 13, "730"), "volume": (153, 18, "4400")}
+
+
+def record(**changes: str) -> bytes:
+    text = ""
+    for name, (start, width, value) in QUOTE.items():
+        value = changes.get(name, value)
+        text = text.ljust(start - 1) + (value.rjust(width, "0") if start > 50 else value.ljust(width))
+    return text.ljust(245).encode("latin-1")
+
+
+@pytest.mark.parametrize(("line", "reason"), [
+    (record(), None), (record(day="20261301"), "bad_date"), (record(high="7,31"), "bad_number"), (record()[:-100], "short_record")])
+def test_quote_records_and_rejects(spark, line, reason):
+    lines = spark.createDataFrame([(1, "day.txt", bytearray(line)), (2, "day.txt", bytearray(record(paper="WXYZ3"))),
+                                   (3, "day.txt", bytearray(record(kind="99")))], "line_id bigint, file_name string, line binary")
+    bars = [(r.ticker, r.open, r.high, r.low, r.close, r.volume) for r in exchange.scan_fixed_width_quotes(lines).collect()]
+    assert bars == ([] if reason else [("WXYZ11", 7.25, 7.31, 7.19, 7.3, 4400)])
+    assert [(r.line_id, r.reject_reason) for r in exchange.quarantine_rejects(lines).collect()] == [(1, reason)]
+
+
+KEYS = {"CNPJ_Fundo_Classe": "33.444.555/0001-66", "Data_Referencia": "2026-02-01"}
+
+
+def member(*rows: dict, encoding: str = "utf-8") -> bytes:
+    """A CSV member with the columns of its first row."""
+    return "".join(";".join(cells) + "\r\n" for cells in (rows[0], *(row.values() for row in rows))).encode(encoding)
+
+
+def archives(spark, **files):
+    """Each file a ZIP archive of members, or the bytes of a loose CSV file."""
+    rows = []
+    for i, (name, content) in enumerate(files.items()):
+        if isinstance(content, dict):
+            packed = io.BytesIO()
+            with zipfile.ZipFile(packed, "w") as archive:
+                for part, data in content.items():
+                    archive.writestr(f"inf_{part}.csv", data)
+            rows.append((i, f"{name}.zip", bytearray(packed.getvalue())))
+        else:
+            rows.append((i, f"{name}.csv", bytearray(content)))
+    return spark.createDataFrame(rows, "archive_id bigint, file_name string, content binary")
+
+
+def test_sections_of_a_filing_meet_in_one_row(spark):
+    general = KEYS | {"Nome_Fundo_Classe": "Fundo Três Rios", "Codigo_ISIN": "BRWXYZCTF008", "Mercado_Negociacao_Bolsa": "S"}
+    measures = KEYS | {"Total_Numero_Cotistas": "1.204", "Patrimonio_Liquido": "88.000,50", "Valor_Patrimonial_Cotas": ""}
+    later = measures | {"Total_Numero_Cotistas": "9", "Valor_Patrimonial_Cotas": "10,25"}
+    filed = archives(spark, inf_mensal_fii_2026={"mensal_fii_geral_2026": member(general, encoding="latin-1"),
+                                                 "mensal_fii_complemento_2026": member(measures, later)})
+    found = regulator.consolidate_filings(filed).collect()
+    assert [(r.cnpj, r.ticker, r.name, r.num_investors, r.equity_total, r.nav_per_share) for r in found] == [
+        ("33444555000166", "WXYZ11", "Fundo Três Rios", 1204, 88000.5, 10.25)]
+
+
+def test_rows_without_keys_are_set_apart(spark):
+    general = KEYS | {"Nome_Fundo_Classe": "A"}
+    filed = archives(spark, inf_mensal_fii_geral_2026=member(general, general | {"CNPJ_Fundo_Classe": " "}, general | {"Data_Referencia": "?"}),
+                     inf_mensal_fii_geral_2025=member({"CNPJ_Fundo_Classe": "1", "Valor_Ativo": "2"}))
+    assert [r.name for r in regulator.scan_fund_registry(filed).collect()] == ["A"]
+    assert {(r.row_number, r.reason) for r in regulator.quarantine_filing_rejects(filed).collect()} == {
+        (3, "empty_cnpj"), (4, "bad_reference_date"), (None, "missing_key_header")}
+
+
+def test_property_lines(spark):
+    line = KEYS | {"Classe": "Loja", "Nome_Imovel": "Rua 7", "Percentual_Vacancia": "12,5", "Percentual_Locado": "87,5"}
+    filed = archives(spark, inf_trimestral_fii_2026={"trimestral_fii_imovel_2026": member(line)})
+    assert [(r.property_class, r.vacancy, r.leased) for r in regulator.scan_property_vacancy(filed).collect()] == [("Loja", 0.125, 0.875)]
