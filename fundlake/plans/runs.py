@@ -277,7 +277,7 @@ def conform_headers(spark: SparkSession, folder: str) -> DataFrame:
     from fundlake.sources import regulator
 
     (fa,) = _tables(spark, folder, "filing_archives")
-    rows = regulator.conform_headers(regulator.scan_members(fa)).where(F.col("row_number") >= 2)
+    rows = regulator.conform_headers(fa).where(F.col("row_number") >= 2)
     fields = list(regulator.KEY_ALIASES) + list(regulator.MONTHLY_ALIASES)
     return rows.select("archive_id", "member", "row_number", "section", *fields)
 

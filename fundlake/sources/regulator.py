@@ -1,11 +1,13 @@
 """Regulator filings: ZIP archives of ';'-separated CSV members and loose CSV files.
 
-An archive cannot be split, so the only Python step, :func:`scan_zipped_csv`,
-runs as ``mapInPandas`` with one archive per call on the executors: it
-unzips, picks members by name, decodes them (UTF-8 when the whole member is
-valid UTF-8, else Latin-1) and splits lines into cells.  Everything after
-that (header aliases, section inference, number and date typing,
-consolidation, lineage) is native Spark expressions and aggregates.
+An archive cannot be split, so the only Python step, :func:`scan_members`,
+runs on the executors as ``mapInArrow``, one archive at a time: it picks
+members by name, unzips and decodes them (UTF-8 when the whole member is valid
+UTF-8, else Latin-1), works out once per member where each field's column is,
+and splits lines into cells.  Everything after that (number and date typing,
+consolidation, lineage) is native Spark expressions and aggregates.  An
+archive or member that can't be read gives one row that says so, and the scan
+goes on.
 
 Spark's own CSV reader is not used: across files it binds columns by
 position, and header order drifts between years.
@@ -16,22 +18,20 @@ from __future__ import annotations
 import io
 import re
 import zipfile
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fundlake.operators.joins import broadcast_if_small
-
 from fundlake.functions import (
     br_integer,
     br_number,
     br_percentage,
     clean_ticker,
     cnpj_digits,
-    fold_accents,
     is_valid_ticker,
     parse_regulator_date,
     regulator_mandate,
@@ -39,6 +39,7 @@ from fundlake.functions import (
     ticker_from_isin,
     trim_space,
 )
+from fundlake.functions.classify import ACCENTED, PLAIN
 
 # Member-name markers (matched on the lower-cased name).
 MONTHLY_MARKER = "inf_mensal_fii"
@@ -101,14 +102,24 @@ SECTION_HINTS = [
 
 ROW_SCHEMA = T.StructType([
     T.StructField("archive_id", T.LongType()),
-    T.StructField("file_name", T.StringType()),
     T.StructField("member", T.StringType()),
     T.StructField("member_position", T.IntegerType()),
-    T.StructField("loose", T.BooleanType()),
     T.StructField("row_number", T.LongType()),
     T.StructField("header", T.ArrayType(T.StringType())),
+    T.StructField("names", T.ArrayType(T.StringType())),
+    T.StructField("section", T.StringType()),
+    T.StructField("positions", T.ArrayType(T.IntegerType())),
     T.StructField("cells", T.ArrayType(T.StringType())),
+    T.StructField("damage", T.StringType()),
+])
+ARROW_SCHEMA = pa.schema([
+    ("archive_id", pa.int64()), ("member", pa.string()), ("member_position", pa.int32()), ("row_number", pa.int64()),
+    ("header", pa.list_(pa.string())), ("names", pa.list_(pa.string())), ("section", pa.string()),
+    ("positions", pa.list_(pa.int32())), ("cells", pa.list_(pa.string())), ("damage", pa.string()),
 ])
+# What zipfile raises for a damaged, truncated, encrypted or unknown kind of member.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, NotImplementedError, RuntimeError, ValueError)
+_HEADER_FOLD = str.maketrans(ACCENTED + "- ", PLAIN + "__")
 
 
 def member_kind(name: str, loose: bool) -> str | None:
@@ -187,42 +198,102 @@ def split_lines(text: str) -> Iterator[list[str]]:
         yield split_quoted(line) if '"' in line else line.split(";")
 
 
-def _members(archive_id: int, file_name: str, content: bytes) -> Iterator[tuple[str, int, bool, bytes]]:
-    if content[:4] == b"PK\x03\x04" or zipfile.is_zipfile(io.BytesIO(content)):
+def _members(file_name: str, content: bytes, marker: str) -> Iterator[tuple[str, int, bool, bytes, str | None]]:
+    """(name, position, loose, bytes, damage) of the members whose name contains ``marker``."""
+    def wanted(name: str, loose: bool) -> bool:
+        return marker in name.lower() and member_kind(name, loose) is not None
+
+    if content[:4] != b"PK\x03\x04" and not zipfile.is_zipfile(io.BytesIO(content)):
+        if wanted(file_name, True):
+            yield file_name, 0, True, content, None
+        return
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+    except UNREADABLE:
+        yield file_name, 0, False, b"", "unreadable_archive"
+        return
+    for pos, info in enumerate(archive.infolist()):
+        if info.is_dir() or not wanted(info.filename, False):
+            continue
         try:
-            archive = zipfile.ZipFile(io.BytesIO(content))
-        except zipfile.BadZipFile:
-            return
-        for pos, info in enumerate(archive.infolist()):
-            if info.is_dir() or member_kind(info.filename, False) is None:
-                continue
-            yield info.filename, pos, False, archive.read(info)
-    elif member_kind(file_name, True) is not None:
-        yield file_name, 0, True, content
-
-
-def _explode_archives(batches: Iterator[pd.DataFrame], chunk_rows: int = 50_000) -> Iterator[pd.DataFrame]:
-    cols = [f.name for f in ROW_SCHEMA.fields]
-    for batch in batches:
-        for archive_id, file_name, content in zip(batch["archive_id"], batch["file_name"], batch["content"]):
-            for member, pos, loose, data in _members(int(archive_id), file_name, bytes(content)):
-                out: list[tuple] = []
-                header: list[str] | None = None
-                for n, cells in enumerate(split_lines(decode_member(data)), start=1):
-                    if header is None:
-                        header = cells
-                    out.append((int(archive_id), file_name, member, pos, loose, n, header, cells))
-                    if len(out) >= chunk_rows:
-                        yield pd.DataFrame(out, columns=cols)
-                        out = []
-                if out:
-                    yield pd.DataFrame(out, columns=cols)
-
-
-def scan_members(archives: DataFrame) -> DataFrame:
-    """Every selected member's lines, header line (row 1) included, one archive per task call."""
+            data = archive.read(info)
+        except UNREADABLE:
+            yield info.filename, pos, False, b"", "unreadable_member"
+            continue
+        yield info.filename, pos, False, data, None
+
+
+def normalise_header(text: str) -> str:
+    """Trim, drop a BOM, lower-case, fold accents, '-' and space to '_'."""
+    return text.strip().removeprefix("\ufeff").strip().lower().translate(_HEADER_FOLD)
+
+
+def field_positions(names: list[str], aliases: dict[str, tuple[str, ...]]) -> list[int | None]:
+    """Per field, the 1-based position of the rightmost header that names it, or None."""
+    return [max((i for i, name in enumerate(names, start=1) if name in spelled), default=None) for spelled in aliases.values()]
+
+
+def member_section(member: str, loose: bool, present: set[str]) -> str:
+    """The section an archive member's name gives, or a loose file's columns; '' when unknown."""
+    low = member.lower()
+    if PROPERTY_MARKER in low:
+        return PROPERTY_SECTION
+    if loose:
+        return next((s for s, fields in SECTION_HINTS if present.intersection(fields)), "")
+    return next((s for s in MONTHLY_SECTIONS if s in low), "")
+
+
+def _explode_archives(aliases: dict[str, tuple[str, ...]], marker: str, chunk_rows: int = 20_000) -> Callable:
+    def chunk(fixed: dict, first_row: int, cells: list[list[str]]) -> pa.RecordBatch:
+        """A batch of lines; what all lines of a member share is stated once and repeated by Arrow."""
+        n = len(cells)
+        same = pa.array([0] * n, pa.int32())
+        columns = {name: pa.array([value], ARROW_SCHEMA.field(name).type).take(same) for name, value in fixed.items()}
+        columns["row_number"] = pa.array(range(first_row, first_row + n), pa.int64())
+        columns["cells"] = pa.array(cells, pa.list_(pa.string()))
+        return pa.RecordBatch.from_arrays([columns[name] for name in ARROW_SCHEMA.names], schema=ARROW_SCHEMA)
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                archive_id, file_name, content = (batch.column(c)[i].as_py() for c in range(3))
+                for member, pos, loose, data, damage in _members(file_name, content, marker):
+                    fixed = {"archive_id": archive_id, "member": member, "member_position": pos, "damage": damage}
+                    if damage:
+                        yield pa.RecordBatch.from_pylist([fixed], schema=ARROW_SCHEMA)
+                        continue
+                    lines: list[list[str]] = []
+                    first_row = 1
+                    for cells in split_lines(decode_member(data)):
+                        if "header" not in fixed:
+                            names = [normalise_header(h) for h in cells]
+                            positions = field_positions(names, aliases)
+                            present = {f for f, p in zip(aliases, positions) if p}
+                            fixed |= {"header": cells, "names": names, "positions": positions,
+                                      "section": member_section(member, loose, present)}
+                        lines.append(cells)
+                        if len(lines) == chunk_rows:
+                            yield chunk(fixed, first_row, lines)
+                            first_row += chunk_rows
+                            lines = []
+                    if lines:
+                        yield chunk(fixed, first_row, lines)
+
+    return explode
+
+
+ALL_ALIASES = {**KEY_ALIASES, **MONTHLY_ALIASES}
+
+
+def scan_members(archives: DataFrame, aliases: dict[str, tuple[str, ...]] = ALL_ALIASES, marker: str = "") -> DataFrame:
+    """Every line of the members whose lower-cased name contains ``marker``, the header line (row 1) included.
+
+    ``positions`` holds, in the order of ``aliases``, where each field's column
+    is.  An unreadable archive or member gives one row with ``damage`` set and
+    no row number.  Other members are not unzipped.
+    """
     spread = archives.select("archive_id", "file_name", "content").repartition("archive_id")
-    return spread.mapInPandas(_explode_archives, ROW_SCHEMA)
+    return spread.mapInArrow(_explode_archives(aliases, marker), ROW_SCHEMA)
 
 
 def scan_zipped_csv(archives: DataFrame) -> DataFrame:
@@ -232,116 +303,68 @@ def scan_zipped_csv(archives: DataFrame) -> DataFrame:
     )
 
 
-def normalise_header(col: Column) -> Column:
-    """Trim, drop a BOM, lower-case, fold accents, '-' and space to '_'."""
-    h = F.regexp_replace(trim_space(col), "^﻿", "")
-    return F.translate(fold_accents(F.lower(trim_space(h))), "- ", "__")
-
-
-def _position(names: Column, aliases: tuple[str, ...]) -> Column:
-    """1-based position of the rightmost header matching an alias, or NULL."""
-    idx = F.sequence(F.lit(1), F.greatest(F.size(names), F.lit(1)))
-    hits = F.filter(idx, lambda i: F.try_element_at(names, i).isin(*aliases))
-    return F.array_max(hits)
-
-
-def _cell(cells: Column, pos: Column, trim: bool = True) -> Column:
-    raw = F.coalesce(F.try_element_at(cells, pos), F.lit(""))
-    return trim_space(raw) if trim else raw
-
+def conform_headers(archives: DataFrame, aliases: dict[str, tuple[str, ...]] = ALL_ALIASES, marker: str = "") -> DataFrame:
+    """Lines of :func:`scan_members` with one trimmed text column per field (absent column or short row: '').
 
-def member_layout(header_rows: DataFrame, aliases: dict[str, tuple[str, ...]]) -> DataFrame:
-    """Per member: normalised header names, the section, and each field's column position.
-
-    Computed once per file from its header row (row_number 1), so the cost
-    does not grow with the number of data rows.
-    """
-    named = header_rows.select("archive_id", "member", "loose", F.transform("header", normalise_header).alias("names"))
-    pos = {f: _position(F.col("names"), a) for f, a in aliases.items()}
-    low = F.lower(F.col("member"))
-    by_name = F.lit("")
-    for s in reversed(MONTHLY_SECTIONS):
-        by_name = F.when(low.contains(s), F.lit(s)).otherwise(by_name)
-    by_columns = F.lit("")
-    for s, fields in reversed(SECTION_HINTS):
-        present = None
-        for f in fields:
-            if f in pos:
-                p = F.col(f"pos_{f}").isNotNull()
-                present = p if present is None else (present | p)
-        if present is not None:
-            by_columns = F.when(present, F.lit(s)).otherwise(by_columns)
-    section = (
-        F.when(low.contains(PROPERTY_MARKER), F.lit(PROPERTY_SECTION))
-        .when(F.col("loose"), by_columns)
-        .otherwise(by_name)
-    )
-    located = named.select("archive_id", "member", "loose", "names", *[p.alias(f"pos_{f}") for f, p in pos.items()])
-    return located.select("archive_id", "member", "names", section.alias("section"), *[f"pos_{f}" for f in pos])
-
-
-def conform_headers(rows: DataFrame, aliases: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
-    """Rows with one trimmed text column per field (absent column or short row: '').
-
-    Adds ``names`` (normalised headers), ``has_<field>`` flags telling whether
-    the file has a column for the field, and ``section``: the monthly section
-    named by an archive member's name, inferred from the columns for a loose
-    file, or 'imovel' for property members.  The layout is computed per member
-    and joined back (broadcast when the member count is small).
+    Adds ``has_<field>`` flags telling whether the file has a column for the
+    field.  ``section`` is the monthly section named by an archive member's
+    name, inferred from the columns for a loose file, or 'imovel' for property
+    members.
     """
-    aliases = aliases or {**KEY_ALIASES, **MONTHLY_ALIASES}
-    layout = broadcast_if_small(member_layout(rows.where(F.col("row_number") == 1), aliases))
-    j = rows.join(layout, ["archive_id", "member"], "inner")
-    return j.select(
-        *rows.columns, "names", "section",
-        *[_cell(F.col("cells"), F.col(f"pos_{f}")).alias(f) for f in aliases],
-        *[F.col(f"pos_{f}").isNotNull().alias(f"has_{f}") for f in aliases],
+    at = {f: F.get("positions", F.lit(i)) for i, f in enumerate(aliases)}
+    return scan_members(archives, aliases, marker).select(
+        "*",
+        *[trim_space(F.coalesce(F.get("cells", p - 1), F.lit(""))).alias(f) for f, p in at.items()],
+        *[p.isNotNull().alias(f"has_{f}") for f, p in at.items()],
     )
 
 
-def classify_rows(members: DataFrame) -> DataFrame:
-    """Conformed data rows with the typed key and a reject reason (NULL when the row can be keyed).
+def classify_rows(archives: DataFrame, marker: str = "") -> DataFrame:
+    """Conformed rows with the typed key and a reject reason (NULL when the row can be keyed).
 
     Reasons: missing_key_header (the file has no CNPJ or no date column; one
     row per member, row_number NULL), empty_cnpj (no digit in the CNPJ cell),
-    bad_reference_date (not yyyy-MM-dd, dd/MM/yyyy, MM/yyyy or yyyy-MM).
+    bad_reference_date (not yyyy-MM-dd, dd/MM/yyyy, MM/yyyy or yyyy-MM), and
+    unreadable_archive or unreadable_member for damaged files (row_number NULL).
     """
-    conformed = conform_headers(members)
+    conformed = conform_headers(archives, marker=marker)
     cnpj = cnpj_digits(F.col("cnpj"))
     ref = parse_regulator_date(F.col("reference"))
     missing_header = ~(F.col("has_cnpj") & F.col("has_reference"))
     reason = (
-        F.when(missing_header, F.lit("missing_key_header"))
+        F.when(F.col("damage").isNotNull(), F.col("damage"))
+        .when(missing_header, F.lit("missing_key_header"))
         .when(cnpj == "", F.lit("empty_cnpj"))
         .when(ref.isNull(), F.lit("bad_reference_date"))
     )
     return conformed.select("*", cnpj.alias("cnpj_id"), ref.alias("reference_date"), reason.alias("reject_reason"))
 
 
-def quarantine_filing_rejects(archives: DataFrame) -> DataFrame:
-    """Filing rows and files that cannot be keyed, with file, row and reason."""
-    rows = classify_rows(scan_members(archives))
-    file_level = rows.where((F.col("row_number") == 1) & (F.col("reject_reason") == "missing_key_header")).select(
-        "archive_id", "member", F.lit(None).cast("bigint").alias("row_number"), F.col("reject_reason").alias("reason")
-    )
-    row_level = rows.where((F.col("row_number") >= 2) & F.col("reject_reason").isin("empty_cnpj", "bad_reference_date")).select(
-        "archive_id", "member", "row_number", F.col("reject_reason").alias("reason")
+def filing_rejects(classified: DataFrame) -> DataFrame:
+    """The rows and files of :func:`classify_rows` that cannot be keyed, with file, row and reason.
+
+    A file without key columns is one reject, not one for each of its rows.
+    """
+    of_file = F.col("reject_reason") == "missing_key_header"
+    rejected = F.col("damage").isNotNull() | F.when(of_file, F.col("row_number") == 1).otherwise(F.col("row_number") >= 2)
+    return classified.where(F.col("reject_reason").isNotNull() & rejected).select(
+        "archive_id", "member", F.when(~of_file, F.col("row_number")).alias("row_number"), F.col("reject_reason").alias("reason")
     )
-    return file_level.unionByName(row_level)
 
 
-def keyed_rows(archives: DataFrame) -> DataFrame:
-    """Data rows that can be keyed (CNPJ digits and a reference date)."""
-    return classify_rows(scan_members(archives)).where((F.col("row_number") >= 2) & F.col("reject_reason").isNull())
+def quarantine_filing_rejects(archives: DataFrame) -> DataFrame:
+    """Filing rows and files that cannot be keyed, with file, row and reason."""
+    return filing_rejects(classify_rows(archives))
 
 
-def _registry_members(rows: DataFrame) -> DataFrame:
-    return rows.where(F.lower(F.col("member")).contains(REGISTRY_MARKER))
+def keyed_rows(archives: DataFrame, marker: str = "") -> DataFrame:
+    """Data rows that can be keyed (CNPJ digits and a reference date)."""
+    return classify_rows(archives, marker).where((F.col("row_number") >= 2) & F.col("reject_reason").isNull())
 
 
 def scan_fund_registry(archives: DataFrame) -> DataFrame:
     """One registry row per keyed data row of the monthly 'geral' members; no consolidation."""
-    rows = _registry_members(keyed_rows(archives))
+    rows = keyed_rows(archives, REGISTRY_MARKER)
     return rows.select(
         "archive_id", "row_number",
         F.col("cnpj_id").alias("cnpj"),
@@ -365,8 +388,7 @@ def classify_regulator_funds(archives: DataFrame) -> DataFrame:
 
 def scan_property_vacancy(archives: DataFrame) -> DataFrame:
     """One row per keyed property line of quarterly filings, with five ratios."""
-    members = scan_members(archives).where(F.lower(F.col("member")).contains(PROPERTY_MARKER))
-    conformed = conform_headers(members, PROPERTY_ALIASES)
+    conformed = conform_headers(archives, PROPERTY_ALIASES, PROPERTY_MARKER)
     cnpj = cnpj_digits(F.col("cnpj"))
     ref = parse_regulator_date(F.col("reference"))
     good = conformed.where((F.col("row_number") >= 2) & (cnpj != "") & ref.isNotNull())
@@ -379,14 +401,13 @@ def scan_property_vacancy(archives: DataFrame) -> DataFrame:
 
 def clean_locale_numbers(archives: DataFrame) -> DataFrame:
     """Measure cells of monthly complement members typed as numbers, integers and percentages."""
-    members = scan_members(archives).where(F.lower(F.col("member")).contains("complemento"))
     aliases = {
         "valor_ativo": ("valor_ativo",),
         "patrimonio_liquido": ("patrimonio_liquido",),
         "total_numero_cotistas": ("total_numero_cotistas",),
         "percentual_dividend_yield_mes": ("percentual_dividend_yield_mes",),
     }
-    conformed = conform_headers(members, aliases).where(F.col("row_number") >= 2)
+    conformed = conform_headers(archives, aliases, "complemento").where(F.col("row_number") >= 2)
 
     def cell(name: str) -> Column:
         return F.when(F.col(f"has_{name}"), F.col(name))
@@ -448,14 +469,17 @@ def _last(value: Column, order: Column, present: Column) -> Column:
 def consolidate_filings(archives: DataFrame) -> DataFrame:
     """One monthly filing row per (cnpj, exact reference date) in the raw filings shape.
 
-    Row order is (archive_id, member_position, row_number).  For each field the
-    first non-empty value wins, read only from the section that carries it.
-    ``listed`` and each section's audit payload come from the last row whose
-    file has them.  The ticker comes from the first 'geral' row that yields
+    A later archive restates an earlier one: for each field the newest archive
+    (greatest ``archive_id``) that has a value wins, so sections that arrive in
+    separate files still meet in one row.  Within an archive, rows are ordered by
+    (member_position, row_number) and the first non-empty value wins, read only
+    from the section that carries it.  ``listed`` and each section's audit payload
+    come from the last row of the newest archive that has them.  The ticker comes
+    from the first 'geral' row, newest archive first, that yields
     one: its own valid ticker, else the ticker of the first non-empty ISIN.
     ``assets_total`` is whichever of valor_ativo and total_investido comes first.
     """
-    rows = keyed_rows(archives).where(~F.lower(F.col("member")).contains(PROPERTY_MARKER))
+    rows = keyed_rows(archives, MONTHLY_MARKER).where(F.col("section") != PROPERTY_SECTION)
     sec = F.col("section")
 
     def in_section(field: str) -> Column:
@@ -474,7 +498,8 @@ def consolidate_filings(archives: DataFrame) -> DataFrame:
         F.col("cnpj_id").alias("cnpj"),
         F.col("reference_date").alias("reference_month"),
         sec.alias("section"),
-        F.struct("archive_id", "member_position", "row_number").alias("o"),
+        F.struct((-F.col("archive_id")).alias("newest"), "member_position", "row_number").alias("o"),
+        F.struct("archive_id", "member_position", "row_number").alias("last"),
         F.when((sec == "geral") & is_valid_ticker(own_ticker), own_ticker).alias("own_ticker"),
         F.when((sec == "geral") & (F.col("isin") != ""), F.col("isin")).alias("any_isin"),
         *[F.when(in_section(t) & (F.col(t) != ""), F.col(t)).alias(t) for t in texts],
@@ -497,11 +522,11 @@ def consolidate_filings(archives: DataFrame) -> DataFrame:
         first("segment").alias("segment_text"),
         first("mandate").alias("mandate_text"),
         first("administrator").alias("administrator"),
-        _last(F.col("listed"), o, F.col("listed").isNotNull()).alias("listed"),
+        _last(F.col("listed"), F.col("last"), F.col("listed").isNotNull()).alias("listed"),
         *[first(f).alias(f) for f in numbers if f != "total_investido"],
         first("assets_total").alias("assets_total"),
         first("total_investido").alias("financial_asset_total"),
-        *[_last(F.col("src"), o, F.col("section") == s).alias(f"src_{s}") for s in MONTHLY_SECTIONS],
+        *[_last(F.col("src"), F.col("last"), F.col("section") == s).alias(f"src_{s}") for s in MONTHLY_SECTIONS],
     )
     isin_ticker = ticker_from_isin(F.col("first_isin.v"))
     isin_wins = (isin_ticker != "") & (F.col("own").isNull() | (F.col("first_isin.o") < F.col("own.o")))

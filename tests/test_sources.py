@@ -128,3 +128,33 @@ def test_property_lines(spark):
     line = KEYS | {"Classe": "Loja", "Nome_Imovel": "Rua 7", "Percentual_Vacancia": "12,5", "Percentual_Locado": "87,5"}
     filed = archives(spark, inf_trimestral_fii_2026={"trimestral_fii_imovel_2026": member(line)})
     assert [(r.property_class, r.vacancy, r.leased) for r in regulator.scan_property_vacancy(filed).collect()] == [("Loja", 0.125, 0.875)]
+
+
+def test_a_restated_archive_wins_with_its_payload(spark):
+    first = KEYS | {"Patrimonio_Liquido": "640,00", "Total_Numero_Cotistas": "31"}
+    restated = KEYS | {"Patrimonio_Liquido": "655,00", "Total_Numero_Cotistas": ""}
+    filed = archives(spark, a={"mensal_fii_complemento_2026": member(first)}, b={"mensal_fii_complemento_2026": member(restated)},
+                     c={"mensal_fii_geral_2026": member(KEYS | {"Nome_Fundo": "Fundo Ilha"})})
+    (row,) = regulator.consolidate_filings(filed).collect()
+    assert (row.equity_total, row.num_investors, row.name) == (655.0, 31, "Fundo Ilha")
+    payload = json.loads(row.payload)["records"]
+    assert payload["complemento"]["values"]["patrimonio_liquido"] == "655,00" and "geral" in payload
+
+
+def test_damaged_archives_are_rejects_and_the_others_go_on(spark):
+    # Deliberately damaged: one archive is cut off, one member's bytes no longer match its checksum.
+    good = member(KEYS | {"Nome_Fundo": "Fundo Duna"})
+    filed = archives(spark, cut={"mensal_fii_geral_2024": good}, flipped={"mensal_fii_geral_2025": good, "mensal_fii_geral_2026": good})
+    rows = [list(r) for r in filed.collect()]
+    rows[0][2] = rows[0][2][:60]
+    rows[1][2] = rows[1][2].replace(b"Duna", b"Dama", 1)
+    damaged = spark.createDataFrame(rows, filed.schema)
+    assert [r.name for r in regulator.scan_fund_registry(damaged).collect()] == ["Fundo Duna"]
+    assert {(r.archive_id, r.member, r.row_number, r.reason) for r in regulator.quarantine_filing_rejects(damaged).collect()} == {
+        (0, "cut.zip", None, "unreadable_archive"), (1, "inf_mensal_fii_geral_2025.csv", None, "unreadable_member")}
+
+
+def test_conformed_headers_find_renamed_and_missing_columns(spark):
+    filed = archives(spark, inf_mensal_fii_x=member({"CNPJ": "7", " Data-Competência ": "2026-05", "ISIN": " BR1 "}))
+    (row,) = regulator.conform_headers(filed).where("row_number = 2").collect()
+    assert (row.cnpj, row.reference, row.isin, row.name, row.has_name, row.section) == ("7", "2026-05", "BR1", "", False, "geral")
