@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -14,6 +15,10 @@ from tokenizers import Tokenizer
 SEGMENT_TOKENS = 1 << 21  # a segment ends with the document that reaches this many ids
 CACHE_WORDS = 600_000
 SIGNS = b".,!?*#$%&;:"  # always parted from a letter or digit before them
+PLAIN_BELOW = "\u0130"  # Latin letters below it have one composed form and one lower-case letter
+# Byte-level vocabularies spell a byte as its Latin-1 character if that one prints, else as the next free one from 256.
+_UNPRINTED = [*range(33), *range(127, 161), 173]
+BYTE_CHARACTERS = dict(zip(_UNPRINTED, range(256, 256 + len(_UNPRINTED)), strict=True))
 SEGMENT_SCHEMA = ("part int, before bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, "
                   "ranked array<int>, control binary, data binary")
 
@@ -43,45 +48,51 @@ def unpack(control: bytes, data: bytes, size: int) -> np.ndarray:
 
 
 class WordIds(dict):
-    """Ids of words parted by white space, looked up when seen before.
+    """Ids (32-bit integers, as bytes) of words parted by white space, looked up when seen before.
 
-    Only for tokenizers that lower-case, drop white space and never join characters across
-    it, so that a text's ids are its words' ids in a row.
+    Only for byte-level tokenizers that lower-case, drop white space and never join
+    characters across it, so that a text's ids are its words' ids in a row.
     """
 
     def __init__(self, tokenizer: str) -> None:
         super().__init__()
         self.whole = Tokenizer.from_str(tokenizer)
 
-    def __missing__(self, word: bytes) -> list[int]:
-        core, text = word.rstrip(SIGNS), word.decode()
+    def __missing__(self, word: bytes) -> bytes:
+        core = word.rstrip(SIGNS)
         if core != word and core.decode()[-1:].isalnum():
             ids = self[core] + self[word[len(core):]]
-        elif word.isalpha():  # ASCII letters only: nothing to normalise or part
-            ids = [token.id for token in self.whole.model.tokenize(text.lower())]
-        elif "<|" in text:  # may hold a special token, which only the whole tokenizer finds
-            ids = self.whole.encode(text, add_special_tokens=False).ids
         else:
-            parts = self.whole.pre_tokenizer.pre_tokenize_str(self.whole.normalizer.normalize_str(text))
-            ids = [token.id for part, _ in parts for token in self.whole.model.tokenize(part)]
+            ids = array("i", self._look_up(word)).tobytes()
         self[word] = ids
         return ids
 
-    def encode(self, text: str) -> list[int]:
+    def _look_up(self, word: bytes) -> list[int]:
+        text = word.decode()
+        if text.isalpha() and max(text) < PLAIN_BELOW:  # nothing to compose or part
+            spelled = text.lower()
+            if not word.isascii():
+                spelled = spelled.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            return [token.id for token in self.whole.model.tokenize(spelled)]
+        if "<|" in text:  # may hold a special token, which only the whole tokenizer finds
+            return self.whole.encode(text, add_special_tokens=False).ids
+        parts = self.whole.pre_tokenizer.pre_tokenize_str(self.whole.normalizer.normalize_str(text))
+        return [token.id for part, _ in parts for token in self.whole.model.tokenize(part)]
+
+    def encode(self, text: str) -> bytes:
         if len(self) > CACHE_WORDS:
             self.clear()
-        ids: list[int] = []
         raw = text.encode("utf-8", "replace")
-        for word in map(self.__getitem__, (raw if b"<|" in raw else raw.lower()).split()):
-            ids += word
-        return ids
+        return b"".join(map(self.__getitem__, (raw if b"<|" in raw else raw.lower()).split()))
 
 
 _words: dict[int, WordIds] = {}
 
 
-def _segment(ids: np.ndarray, docs: list[int], lengths: list[int], before: int) -> pa.RecordBatch:
-    """One row: ids replaced by their rank of frequency in the segment, and the ids in order of rank."""
+def _segment(parts: list[bytes], docs: list[int], before: int) -> pa.RecordBatch:
+    """One row: the documents' ids replaced by their rank of frequency in the segment, and the ids in order of rank."""
+    ids = np.frombuffer(b"".join(parts), np.intc)
+    lengths = [len(part) // ids.itemsize for part in parts]
     counts = np.bincount(ids)
     ranked = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
     ranks = np.zeros(len(counts), np.uint32)
@@ -97,17 +108,18 @@ def _segment(ids: np.ndarray, docs: list[int], lengths: list[int], before: int)
 def _writer(tokenizer: str, end_id: int) -> Callable:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _words.setdefault(hash(tokenizer), WordIds(tokenizer))
+        end = array("i", [end_id]).tobytes()
         parts, docs, size, before = [], [], 0, 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                parts.append(np.array([*words.encode(text.as_py() or ""), end_id], np.int32))
+                parts.append(words.encode(text.as_py() or "") + end)
                 docs.append(doc_id)
-                size += len(parts[-1])
+                size += len(parts[-1]) // len(end)
                 if size >= SEGMENT_TOKENS:
-                    yield _segment(np.concatenate(parts), docs, list(map(len, parts)), before)
+                    yield _segment(parts, docs, before)
                     parts, docs, size, before = [], [], 0, before + size
         if parts:
-            yield _segment(np.concatenate(parts), docs, list(map(len, parts)), before)
+            yield _segment(parts, docs, before)
     return write
 
 
