@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.operators import canon, metrics, serving
+from fundlake.operators import canon, history, metrics, serving
 from fundlake.session import prepare
 from fundlake.tables import read_table
 
@@ -339,6 +339,35 @@ def bridge_isin_to_ticker(spark: SparkSession, folder: str) -> DataFrame:
     return isins.select("isin", ticker_from_isin(F.col("isin")).alias("isin_ticker"))
 
 
+# -- histories --------------------------------------------------------------
+
+def total_return_history(spark: SparkSession, folder: str) -> DataFrame:
+    rq, rd = _tables(spark, folder, "raw_quotes", "raw_distributions")
+    return history.total_return_history(canon.canon_prices(rq), canon.canon_distributions(rd))
+
+
+def price_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.sources import exchange
+
+    rq, el = _tables(spark, folder, "raw_quotes", "exchange_lines")
+    return history.price_gaps(rq, exchange.scan_fixed_width_quotes(el))
+
+
+def distribution_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the serving calendar whole and return what was written."""
+    (rd,) = _tables(spark, folder, "raw_distributions")
+    lake = _lake(spark, folder, "calendar")
+    lake.write_table("serving/calendar_events", history.distribution_calendar(canon.canon_distributions(rd), AS_OF))
+    return spark.read.parquet(lake.path("serving", "calendar_events"))
+
+
+def fund_property_vacancy(spark: SparkSession, folder: str) -> DataFrame:
+    from fundlake.sources import regulator
+
+    fa, rf = _tables(spark, folder, "filing_archives", "raw_filings")
+    return history.fund_property_vacancy(regulator.scan_property_vacancy(fa), rf)
+
+
 # -- universe ---------------------------------------------------------------
 
 def build_universe(spark: SparkSession, folder: str) -> DataFrame:
