@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import sys
+import time
 import traceback
 from dataclasses import dataclass, field
 
@@ -41,9 +43,16 @@ class RunReport:
     run_id: str
     stages: list[tuple[str, str, int | None, int | None]] = field(default_factory=list)
     failure: str | None = None
+    details: list[dict] = field(default_factory=list)
+    since: float = field(default_factory=time.monotonic)
 
     def add(self, stage: str, status: str, rows: int | None = None, errors: int | None = None) -> None:
+        """Note a stage's outcome, the seconds since the stage before it and the error being handled, if any."""
+        now = time.monotonic()
+        failed = status == "failed" and sys.exc_info()[0] is not None
         self.stages.append((stage, status, rows, errors))
+        self.details.append({"seconds": round(now - self.since, 3), "error": traceback.format_exc() if failed else None})
+        self.since = now
 
     def stop(self, stages: list[str]) -> None:
         """Note the failure at hand: the first stage without a row failed, those after it are skipped."""
@@ -59,7 +68,7 @@ class RunReport:
         return json.dumps({
             "run_id": self.run_id,
             "failure": self.failure,
-            "stages": [dict(zip(["stage", "status", "rows", "errors"], s)) for s in self.stages],
+            "stages": [dict(zip(["stage", "status", "rows", "errors"], s)) | d for s, d in zip(self.stages, self.details)],
         })
 
 
@@ -73,8 +82,8 @@ def land_responses(lake: Lake, responses: DataFrame, module: str, tickers: DataF
     """Land one module of saved vendor responses; returns (rows appended, responses in error).
 
     Responses outside ``tickers`` and responses that yield nothing (error
-    bodies, empty results, invalid tickers) count as errors.  Price and
-    distribution batches are retry-safe: identities already landed are skipped.
+    bodies, empty results, invalid tickers) count as errors.  Landing is
+    retry-safe: identities already landed are skipped.
     """
     selected = landing.for_tickers(responses, tickers)
     module_rows = responses.where(F.col("module") == module)
@@ -89,7 +98,9 @@ def land_responses(lake: Lake, responses: DataFrame, module: str, tickers: DataF
         days = landing.ingest_days(selected)
         return lake.append_new("raw_distributions", schemas.RAW_DISTRIBUTIONS, batch, landing.DISTRIBUTION_IDENTITY, days), errors
     if module == "fundamentals":
-        return lake.append_raw("raw_fundamentals", landing.fundamental_rows(selected)), errors
+        batch = landing.fundamental_rows(selected)
+        days = landing.ingest_days(selected)
+        return lake.append_new("raw_fundamentals", schemas.RAW_FUNDAMENTALS, batch, landing.FUNDAMENTAL_IDENTITY, days), errors
     raise ValueError(f"unknown module {module!r}")
 
 
@@ -237,6 +248,7 @@ def daily_refresh(lake: Lake, fund_pages: DataFrame, responses: DataFrame, setti
         c = canon_tables(lake)
         tables = serving_sink.serving_tables(c["funds"], c["prices"], c["distributions"], c["fundamentals"], c["snapshots"])
         dataset = serving_sink.export_serving(spark, tables, lake.path("serving", settings.run_id), settings.run_ts, settings.as_of)
+        serving_sink.write_violations(lake.path("serving", settings.run_id), dataset)
         raw = raw_tables(lake)
         verdict = quality.quality_gate(raw["raw_fund_list"], raw["raw_quotes"], settings.as_of, settings.min_funds, settings.max_lag_days).first()
         passed = bool(verdict["passed"])

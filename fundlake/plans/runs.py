@@ -158,12 +158,17 @@ def latest_valuation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fund_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the snapshot table whole and return what was written."""
+    return _lake(spark, folder, "snapshots").write_table("canon/fund_snapshots", _snapshots(spark, folder))
+
+
+def _snapshots(spark: SparkSession, folder: str) -> DataFrame:
     fl, rf, rq, rd, fu = _tables(spark, folder, "raw_fund_list", "raw_filings", "raw_quotes", "raw_distributions", "raw_fundamentals")
     return metrics.fund_snapshots_from_raw(fl, rf, rq, rd, fu, AS_OF, RUN_TS)
 
 
 def serving_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    return serving.serving_snapshots(fund_snapshots(spark, folder))
+    return serving.serving_snapshots(_snapshots(spark, folder))
 
 
 def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,7 +176,7 @@ def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fund_liquidity_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return serving.fund_liquidity_ranking(fund_snapshots(spark, folder))
+    return serving.fund_liquidity_ranking(_snapshots(spark, folder))
 
 
 def project_serving(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,6 +236,7 @@ def scan_fundamentals(spark: SparkSession, folder: str) -> DataFrame:
     from fundlake.sources import vendor
 
     (qr,) = _tables(spark, folder, "quote_responses")
+    _lake(spark, folder, "fundamentals").write_table("rejects/fundamentals_responses", vendor.response_errors(qr, "fundamentals"))
     return vendor.scan_fundamentals(qr)
 
 
@@ -247,6 +253,7 @@ def scan_fixed_width_quotes(spark: SparkSession, folder: str) -> DataFrame:
     from fundlake.sources import exchange
 
     (el,) = _tables(spark, folder, "exchange_lines")
+    _lake(spark, folder, "exchange").write_table("rejects/exchange_lines", exchange.rejected_lines(el))
     return exchange.scan_fixed_width_quotes(el)
 
 
@@ -254,7 +261,8 @@ def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     from fundlake.sources import exchange
 
     (el,) = _tables(spark, folder, "exchange_lines")
-    return exchange.quarantine_rejects(el)
+    lines = _lake(spark, folder, "exchange").set_rejects_apart("exchange_lines", exchange.classify_lines(el))
+    return lines.select("line_id", "file_name", "reject_reason")
 
 
 def reconcile_exchange_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,7 +294,8 @@ def scan_fund_registry(spark: SparkSession, folder: str) -> DataFrame:
     from fundlake.sources import regulator
 
     (fa,) = _tables(spark, folder, "filing_archives")
-    return regulator.scan_fund_registry(fa)
+    rows = _lake(spark, folder, "registry").set_rejects_apart("registry_rows", regulator.classify_rows(fa, regulator.REGISTRY_MARKER))
+    return regulator.registry_rows(rows.where("outcome = 'accepted'"))
 
 
 def classify_regulator_funds(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,7 +323,8 @@ def quarantine_filing_rejects(spark: SparkSession, folder: str) -> DataFrame:
     from fundlake.sources import regulator
 
     (fa,) = _tables(spark, folder, "filing_archives")
-    return regulator.quarantine_filing_rejects(fa)
+    rows = _lake(spark, folder, "filings").set_rejects_apart("filing_rows", regulator.classify_rows(fa))
+    return regulator.filing_rejects(rows.where("outcome = 'rejected'"))
 
 
 def consolidate_filings(spark: SparkSession, folder: str) -> DataFrame:
@@ -411,10 +421,12 @@ def _lake(spark: SparkSession, folder: str, label: str):
 def land_raw(spark: SparkSession, folder: str) -> DataFrame:
     from fundlake import schemas
     from fundlake.operators import landing
+    from fundlake.sources import vendor
 
     lake = _lake(spark, folder, "land-raw")
     (qr,) = _tables(spark, folder, "quote_responses")
-    lake.append_raw("raw_quotes", landing.price_rows(qr))
+    rows = lake.append_raw("raw_quotes", landing.price_rows(qr))
+    lake.report_landing("raw_quotes", rows, vendor.response_errors(qr, "history").count())
     return lake.read_raw("raw_quotes", schemas.RAW_QUOTES)
 
 
@@ -435,17 +447,19 @@ def land_vendor_distributions(spark: SparkSession, folder: str) -> DataFrame:
 
     lake = _lake(spark, folder, "land-dist")
     (qr,) = _tables(spark, folder, "quote_responses")
-    refresh.land_responses(lake, qr, "dividends")
+    lake.report_landing("raw_distributions", *refresh.land_responses(lake, qr, "dividends"))
     return lake.read_raw("raw_distributions", schemas.RAW_DISTRIBUTIONS)
 
 
 def land_vendor_fundamentals(spark: SparkSession, folder: str) -> DataFrame:
     from fundlake import schemas
-    from fundlake.plans import refresh
+    from fundlake.operators import landing
+    from fundlake.sources import vendor
 
     lake = _lake(spark, folder, "land-fund")
     (qr,) = _tables(spark, folder, "quote_responses")
-    refresh.land_responses(lake, qr, "fundamentals")
+    rows = lake.append_raw("raw_fundamentals", landing.fundamental_rows(qr))
+    lake.report_landing("raw_fundamentals", rows, vendor.response_errors(qr, "fundamentals").count())
     return lake.read_raw("raw_fundamentals", schemas.RAW_FUNDAMENTALS)
 
 
@@ -511,10 +525,13 @@ def _raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def _serving(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The serving tables over canonical tables that are written once and read by all of them."""
     from fundlake.sinks import serving as serving_sink
 
-    c = serving_sink.canon_from_raw(_raw(spark, folder), AS_OF, RUN_TS)
-    return serving_sink.serving_tables(c["funds"], c["prices"], c["distributions"], c["fundamentals"], c["snapshots"])
+    lake = _lake(spark, folder, "canon")
+    c = {name: lake.write_table(f"canon/{name}", df) for name, df in serving_sink.canon_from_raw(_raw(spark, folder)).items()}
+    snapshots = metrics.fund_snapshots(c["funds"], c["prices"], c["distributions"], c["fundamentals"], AS_OF, RUN_TS)
+    return serving_sink.serving_tables(c["funds"], c["prices"], c["distributions"], c["fundamentals"], snapshots)
 
 
 def export_serving(spark: SparkSession, folder: str) -> DataFrame:
@@ -522,6 +539,7 @@ def export_serving(spark: SparkSession, folder: str) -> DataFrame:
 
     lake = _lake(spark, folder, "export")
     written = serving_sink.export_serving(spark, _serving(spark, folder), lake.path("serving"), RUN_TS, AS_OF)
+    serving_sink.write_violations(lake.path("serving"), written)
     return serving_sink.row_counts(written, serving_sink.SERVING_TABLES + serving_sink.EXTRA_TABLES)
 
 

@@ -216,8 +216,26 @@ class Lake:
         else:
             empty.write.parquet(target)
 
-    def write_table(self, relative: str, df: DataFrame, mode: str = "overwrite") -> None:
+    def write_table(self, relative: str, df: DataFrame, mode: str = "overwrite") -> DataFrame:
+        """Write a table below the lake and return it, read back."""
         df.write.mode(mode).parquet(self.path(relative))
+        return self.spark.read.schema(df.schema).parquet(self.path(relative))
+
+    def set_rejects_apart(self, name: str, classified: DataFrame) -> DataFrame:
+        """Write rows with a ``reject_reason`` in one pass, rejects and accepted rows in folders of their own.
+
+        Returns the rows read back; a filter on ``outcome`` ('accepted' or
+        'rejected') reads only that folder.
+        """
+        outcome = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected")
+        marked = classified.withColumn("outcome", outcome)
+        marked.write.partitionBy("outcome").parquet(self.path("classified", name))
+        return self.spark.read.schema(marked.schema).parquet(self.path("classified", name))
+
+    def report_landing(self, name: str, rows: int, errors: int) -> None:
+        """Write how many rows a landing appended and how many responses were in error."""
+        report = self.spark.createDataFrame([(name, rows, errors)], "table_name string, rows_appended bigint, errors bigint")
+        report.coalesce(1).write.mode("overwrite").json(self.path("reports", f"landing_{name}"))
 
 
 def _schema_of(df: DataFrame) -> T.StructType:

@@ -364,8 +364,12 @@ def keyed_rows(archives: DataFrame, marker: str = "") -> DataFrame:
 
 def scan_fund_registry(archives: DataFrame) -> DataFrame:
     """One registry row per keyed data row of the monthly 'geral' members; no consolidation."""
-    rows = keyed_rows(archives, REGISTRY_MARKER)
-    return rows.select(
+    return registry_rows(classify_rows(archives, REGISTRY_MARKER))
+
+
+def registry_rows(classified: DataFrame) -> DataFrame:
+    """Registry rows of :func:`classify_rows` output over the monthly 'geral' members."""
+    return classified.where((F.col("row_number") >= 2) & F.col("reject_reason").isNull()).select(
         "archive_id", "row_number",
         F.col("cnpj_id").alias("cnpj"),
         F.col("reference_date").alias("reference_month"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from fundlake import schemas
 from fundlake.operators import landing, upsert
 from fundlake.plans import refresh, runs
-from fundlake.session import exists
+from fundlake.session import exists, read_text
 from fundlake.sinks import serving as serving_sink
 from fundlake.sinks.lake import Lake
+from fundlake.sources import exchange
 from fundlake.streaming import quotes as stream_quotes
 from fundlake.tables import read_table
 
@@ -163,3 +165,37 @@ def test_monthly_run_stops_when_filings_fail(spark, small_lake):
                                      read_table(spark, small_lake, "quote_responses"), settings)
     assert [s[1] for s in report.stages] == ["failed"] + ["skipped"] * len(refresh.DAILY_STAGES) and report.failure
     assert not exists(spark, lake.path("published"))
+
+
+def test_a_publish_that_stops_halfway_leaves_the_old_version(spark, small_lake):
+    lake = Lake.fresh(spark, "t-halfway", history=small_lake)
+    root = lake.path("published")
+    dataset = serving_sink.export_serving(spark, runs._serving(spark, small_lake), lake.path("serving"), runs.RUN_TS, runs.AS_OF)
+    serving_sink.publish_versioned(spark, dataset, root, "2026-06-30", "whole", runs.RUN_TS, True)
+    funds = dataset["funds"].count()
+    halfway = {"funds": dataset["funds"].limit(0), "prices": dataset["prices"]}
+    with pytest.raises(KeyError):
+        serving_sink.publish_versioned(spark, halfway, root, "2026-06-30", "halfway", runs.RUN_TS, True, "data-v2026.06")
+    latest = json.loads(read_text(spark, f"{root}/latest"))
+    assert latest["run_id"] == "whole" and spark.read.parquet(f"{root}/{latest['folder']}/funds").count() == funds
+    assert not exists(spark, f"{root}/tags/data-v2026.06")
+
+
+def test_rejects_are_stored_apart_from_accepted_lines(spark, small_lake):
+    lake = Lake.fresh(spark, "t-apart")
+    lines = exchange.classify_lines(read_table(spark, small_lake, "exchange_lines"))
+    stored = lake.set_rejects_apart("lines", lines)
+    rejected = spark.read.parquet(lake.path("classified", "lines", "outcome=rejected"))
+    assert 0 < rejected.count() == lines.where("reject_reason IS NOT NULL").count()
+    assert stored.where("outcome = 'accepted'").count() == lines.where("reject_reason IS NULL").count()
+
+
+def test_fundamentals_landed_again_add_nothing_and_stages_are_timed(spark, small_lake):
+    lake = Lake.fresh(spark, "t-again", history=small_lake)
+    responses = read_table(spark, small_lake, "quote_responses")
+    counts = [refresh.land_responses(lake, responses, "fundamentals")[0] for _ in range(2)]
+    assert counts[0] > 0 and counts[1] == 0
+    report = refresh.RunReport("timed")
+    report.add("landing", "ok", 1, 0)
+    (stage,) = json.loads(report.to_json())["stages"]
+    assert stage["seconds"] >= 0 and stage["error"] is None
