@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.llm import exact_dedup, lattice, main_text, mixing, passages, pieces, simhash, token_files, toxicity, wordpiece
+from fundlake.llm import (
+    bpe, exact_dedup, filter_audit, lattice, main_text, mixing, passages, pieces, simhash, token_files, toxicity, wordpiece)
 from fundlake.session import scratch_dir
 
 TOXIC_FROM = 0.3
@@ -97,3 +98,27 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return main_text.extract_main_text(read(spark, folder, "pages"))
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """BPE ids of every document and the text they decode to, as digests."""
+    tokenizer = model_file("word_bpe_49k.json").decode()
+    tokens = bpe.decode_bpe(bpe.encode_bpe(read(spark, folder, "documents"), tokenizer), tokenizer)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return tokens.select("doc_id", "n_tokens", F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def quality_filters(text: Column) -> dict[str, Column]:
+    """Conditions under which a text fails: A short, B repetitive, C shouting, D holding symbols of code or markup."""
+    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    capitals = F.length(text) - F.length(F.regexp_replace(text, "[A-Z]+", ""))
+    return {"A": F.size(words) < 50, "B": 100 * F.size(F.array_distinct(words)) < 65 * F.size(words),
+            "C": 100 * capitals > 5 * F.length(text), "D": text.rlike("[#$%&*|]")}
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What four quality filters and exact deduplication (E) remove from each source, in every order."""
+    text = F.coalesce("text", F.lit(""))
+    return filter_audit.audit_filters(
+        read(spark, folder, "documents"), quality_filters(text), F.col("source"), read(spark, folder, "labels"),
+        repeats="E", digest=F.unhex(F.sha2(text, 256)))

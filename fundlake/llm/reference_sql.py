@@ -9,3 +9,44 @@ SELECT doc_id,
 FROM documents
 WINDOW same AS (PARTITION BY coalesce(text, ''))
 """
+
+# What four quality filters and exact deduplication remove from each source, in every order.
+FILTER_INTERACTIONS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS text,
+           list_filter(regexp_split_to_array(coalesce(text, ''), '[\x20\x09-\x0D]+'), lambda word: word <> '') AS words,
+           min(doc_id) OVER (PARTITION BY coalesce(text, '')) AS first_id
+    FROM documents
+), judged AS (
+    SELECT texts.doc_id, part, coalesce(quality = 1, false) AS good, coalesce(toxic = 1, false) AS toxic,
+           CASE WHEN len(words) < 50 THEN 'A' ELSE '' END
+           || CASE WHEN 100 * len(list_distinct(words)) < 65 * len(words) THEN 'B' ELSE '' END
+           || CASE WHEN 100 * length(regexp_replace(text, '[^A-Z]', '', 'g')) > 5 * length(text) THEN 'C' ELSE '' END
+           || CASE WHEN regexp_matches(text, '[#$%&*|]') THEN 'D' ELSE '' END
+           || CASE WHEN first_id < texts.doc_id THEN 'E' ELSE '' END AS fails
+    FROM texts LEFT JOIN labels ON labels.doc_id = texts.doc_id
+), letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter
+), orders AS (
+    SELECT a.letter || b.letter || c.letter || d.letter || e.letter AS filter_order
+    FROM letters a, letters b, letters c, letters d, letters e
+    WHERE len(list_distinct([a.letter, b.letter, c.letter, d.letter, e.letter])) = 5
+), steps AS (
+    SELECT filter_order, step, filter_order[step] AS letter, left(filter_order, step - 1) AS earlier
+    FROM orders, (SELECT unnest(range(1, 6)) AS step)
+), outcomes AS (
+    SELECT part, filter_order, step, letter, good, toxic, fails = letter AS only_this, contains(fails, letter) AS failing,
+           earlier <> '' AND regexp_matches(fails, '[' || earlier || '0]') AS gone
+    FROM judged, steps
+), counts AS (
+    SELECT part, filter_order, step, letter,
+           count(*) FILTER (NOT gone AND NOT failing) AS kept, count(*) FILTER (NOT gone AND failing) AS removed,
+           count(*) FILTER (gone AND failing) AS redundant, count(*) FILTER (only_this) AS unique_fails,
+           count(*) FILTER (NOT gone AND failing AND good) AS good_lost,
+           count(*) FILTER (NOT gone AND failing AND toxic) AS toxic_lost
+    FROM outcomes GROUP BY ALL
+)
+SELECT part, filter_order, step::INTEGER AS step, kept, removed, redundant, unique_fails, good_lost, toxic_lost,
+       sum(removed) OVER (PARTITION BY part, letter)::BIGINT AS shapley
+FROM counts
+"""

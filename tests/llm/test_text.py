@@ -128,10 +128,13 @@ def test_odd_pages(spark):
     assert got[3].startswith("Cut & off\n\nhere")
 
 
-def test_exact_duplicates_match_reference_sql(spark, data_root_dir):
+@pytest.mark.parametrize(("query", "sql"), [(queries.exact_duplicates, reference_sql.EXACT_DUPLICATES_SQL),
+                                            (queries.filter_interactions, reference_sql.FILTER_INTERACTIONS_SQL)])
+def test_queries_match_reference_sql(spark, data_root_dir, query, sql):
     duckdb = pytest.importorskip("duckdb")
     folder = os.path.join(data_root_dir, "sf0.01")
     with duckdb.connect() as db:
-        db.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
-        want = db.execute(reference_sql.EXACT_DUPLICATES_SQL).fetchall()
-    assert sorted(map(tuple, queries.exact_duplicates(spark, folder).collect())) == sorted(want)
+        for name in ("documents", "labels"):
+            db.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        want = db.execute(sql).fetchall()
+    assert sorted(map(tuple, query(spark, folder).collect())) == sorted(want)
