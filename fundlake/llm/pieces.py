@@ -13,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 SPACE = "▁"  # stands for a space inside pieces
-CACHE_ENTRIES = 200_000
+CACHE_ENTRIES = 200_000  # spans of each of two generations
 FALLBACK_COST = 1e6
 LETTERS = "A-Za-zÀ-ɏ"
 SPANS = f"{SPACE}*[{LETTERS}]+|{SPACE}*[^{SPACE}\n{LETTERS}]+|{SPACE}+|\n"
@@ -54,6 +54,7 @@ class PieceTransducer:
         self.halves: dict[str, tuple[str, str]] = {}
         self.follows: dict[str, dict[str, bool]] = {}
         self.cache: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def normalise(self, text: str) -> str:
         if self.squeeze:
@@ -138,11 +139,12 @@ class PieceTransducer:
         for span in self.spans.findall(self.normalise(text)):
             found = cache.get(span)
             if found is None:
-                found = self._shortest_path(span)
+                found = self.older.get(span) or self._shortest_path(span)
                 if len(span) < 64:
-                    if len(cache) >= CACHE_ENTRIES:
-                        cache.clear()
+                    if len(cache) >= CACHE_ENTRIES:  # forget only spans not seen since the last time
+                        self.older, self.cache = cache, {}
                         self.follows.clear()
+                        cache = self.cache
                     cache[span] = found
             ids += found
         return ids

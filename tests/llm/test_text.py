@@ -72,6 +72,29 @@ def test_piece_ids_match_the_library(docs, corpus, no_docs, tokenizer_file):
         assert transducer.encode(text) == library.encode(text)
 
 
+def test_unigram_paths_cost_no_more_than_the_library_s():
+    """A small model of made-up pieces with scores; equal costs may be reached by other pieces."""
+    from sentencepiece.sentencepiece_model_pb2 import ModelProto
+
+    random, proto = Random(9), ModelProto()
+    proto.trainer_spec.model_type, proto.trainer_spec.byte_fallback = 1, False
+    proto.normalizer_spec.name, proto.normalizer_spec.precompiled_charsmap = "identity", b""
+    kind = ModelProto.SentencePiece
+    for piece, type_ in (("<unk>", kind.UNKNOWN), ("<s>", kind.CONTROL), ("</s>", kind.CONTROL)):
+        proto.pieces.add(piece=piece, score=0, type=type_)
+    names = {"".join(random.choices("abcd▁", k=random.randint(1, 4))) for _ in range(150)} | set("abcd▁")
+    scores = {name: -random.uniform(1, 9) for name in sorted(names)}
+    for name, score in scores.items():
+        proto.pieces.add(piece=name, score=score, type=kind.NORMAL)
+    model = proto.SerializeToString()
+    library, transducer = sentencepiece.SentencePieceProcessor(model_proto=model), pieces.PieceTransducer(model)
+    for _ in range(600):
+        text = "".join(random.choices("abcd ", k=random.randint(0, 30)))
+        got, want = transducer.encode(text), library.encode(text)
+        assert transducer.decode(got) == library.decode(want)
+        assert sum(map(library.get_score, got)) == pytest.approx(sum(map(library.get_score, want)), abs=1e-3)
+
+
 def test_packing_round_trip():
     values = np.array([0, 255, 256, 65535, 65536, (1 << 24) - 1, 1 << 24, (1 << 32) - 1, 7], np.uint32)
     for size in range(len(values) + 1):
