@@ -7,6 +7,7 @@ import re
 from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-CACHE_WORDS = 300_000  # words of each of two generations
+CACHE_WORDS = 200_000  # words of each of two generations
+SIGNS = b".,!?*#$%&;:"
 CACHED_LENGTH = 64  # longer words are merged each time, so what is kept is bounded in bytes too
 SHORT = 64  # symbols of a word that is merged together with others
 DOCS_AT_ONCE = 512
@@ -159,6 +161,9 @@ class BpeModel(dict):
         self.added = {token["content"]: token["id"] for token in added}
         self.parted = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or r"(?!)")
         self.by_word = self._parts("a b\n'\t.") == ["a", "b", "'", "."] and not any(re.search(r"\s", t) for t in self.added)
+        # Whether the case of letters does not matter, letters stay together and signs stand apart from them.
+        self.plain = self.by_word and self._parts(f"{ascii_uppercase},.1{SIGNS.decode()}") == [
+            ascii_lowercase, ",.", "1", SIGNS.decode()]
         tokens = vocabulary | self.added
         self.written = [b""] * (1 + max(tokens.values()))
         for token, number in tokens.items():
@@ -184,20 +189,39 @@ class BpeModel(dict):
         return parts + self._parts(text[start:])
 
     def _learn(self, units: set) -> None:
-        """Merge the words or parts that were not seen lately."""
+        """Note the ids of words or parts that are not at hand: known from before, put together or merged anew."""
+        closed = {unit: core for unit in units if (core := self._core(unit)) is not None}
+        if closed:
+            self._learn({part for unit, core in closed.items() for part in (core, unit[len(core):])} - self.keys())
         new = []
         for unit in units:
-            if (known := self.older.get(unit)) is None:
-                new.append((unit, self._split_added(unit.decode()) if self.by_word else [unit]))
-            else:
+            if unit in closed:
+                self[unit] = self[closed[unit]] + self[unit[len(closed[unit]):]]
+            elif (known := self.older.get(unit)) is not None:
                 self[unit] = known
+            elif not self.by_word or (self.plain and unit.isalpha() and unit.islower()):
+                new.append((unit, [unit.decode() if self.by_word else unit]))
+            else:
+                new.append((unit, self._split_added(unit.decode())))
         merged = iter(self.merger.merge_all([self._letters(part) for _, parts in new for part in parts if isinstance(part, str)]))
         for unit, parts in new:
             self[unit] = array("i", [i for part in parts for i in ((part,) if isinstance(part, int) else next(merged))]).tobytes()
 
+    def _core(self, unit: bytes | str) -> bytes | None:
+        """A word without the signs at its end, if they never merge with what comes before."""
+        if not self.by_word or not self.plain or unit[-1] not in SIGNS:
+            return None
+        core = unit.rstrip(SIGNS)
+        return core if core[-1:].isalnum() else None
+
+    def _words(self, text: str) -> list[bytes]:
+        raw = text.encode()
+        small = raw.lower() if self.plain else raw
+        return (raw if any(token.encode() in small for token in self.added) else small).split()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts, each as 32-bit integers in a row."""
-        units = [text.encode().split() if self.by_word else self._split_added(text) for text in texts]
+        units = [self._words(text) if self.by_word else self._split_added(text) for text in texts]
         missing = set().union(*units) - self.keys()
         for number in [unit for unit in missing if isinstance(unit, int)]:
             self[number] = array("i", [number]).tobytes()
