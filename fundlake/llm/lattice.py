@@ -67,9 +67,11 @@ def _vectors(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 def _cells_of(tables: int, probes: int, scale: float, seed: int) -> Callable:
     def hash_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                keys = cells(_vectors(batch.column(1)), tables, probes, scale, seed)
-                yield pa.record_batch([pa.array(np.repeat(batch.column(0).to_numpy(), keys.shape[1])), pa.array(keys.ravel())],
+            lengths = batch.column(2).to_numpy()
+            for length in np.unique(lengths):
+                alike = batch.filter(pa.array(lengths == length))
+                keys = cells(_vectors(alike.column(1)), tables, probes, scale, seed)
+                yield pa.record_batch([pa.array(np.repeat(alike.column(0).to_numpy(), keys.shape[1])), pa.array(keys.ravel())],
                                       names=["node", "cell"])
     return hash_all
 
@@ -85,7 +87,7 @@ def _tiles(group: pa.Table, least: float) -> Iterator[tuple[np.ndarray, np.ndarr
             yield a[i + left], b[j + right]
 
 
-GROUP = ["group", "tile_a", "tile_b"]
+GROUP = ["length", "group", "tile_a", "tile_b"]  # vectors of one length each
 
 
 def _connect(least: float) -> Callable:
@@ -117,10 +119,10 @@ def _count(least: float) -> Callable:
 
 def _in_parts(members: DataFrame, split_at: int) -> DataFrame:
     """Rows sorted by group; a group over ``split_at`` rows is dealt out as pairs of parts."""
-    hot = (members.groupBy("group").count().where(F.col("count") > split_at)
-           .select("group", F.ceil(F.col("count") / split_at).cast("int").alias("parts")))
+    hot = (members.groupBy("length", "group").count().where(F.col("count") > split_at)
+           .select("length", "group", F.ceil(F.col("count") / split_at).cast("int").alias("parts")))
     parts = F.coalesce("parts", F.lit(1))
-    return (members.join(hot, "group", "left").withColumn("own", F.pmod(F.xxhash64("node"), parts).cast("int"))
+    return (members.join(hot, ["length", "group"], "left").withColumn("own", F.pmod(F.xxhash64("node"), parts).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
             .withColumn("tile_a", F.least("own", "other")).withColumn("tile_b", F.greatest("own", "other"))
             .drop("other", "parts").repartition(*GROUP).sortWithinPartitions(*GROUP))
@@ -132,9 +134,9 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, tables: int =
 
     ``vectors`` holds (vec_id, embedding).  Returns one row per row: vec_id, n_links (other
     vectors linked directly), component_id (smallest vec_id reachable, its own included) and
-    kept (vec_id = component_id).  Vectors that are null, empty, all zero, of another length
-    than most, or hold a null, NaN or infinite component link with nothing.  Equal vectors
-    are compared once and count each.  Other columns are not read.
+    kept (vec_id = component_id).  Vectors that are null, empty, all zero or hold a null, NaN
+    or infinite component link with nothing; others link with vectors of their own length.
+    Equal vectors are compared once and count each.  Other columns are not read.
 
     In each of ``tables`` random projections to eight dimensions, a vector is filed under
     its lattice cell and ``probes`` neighbouring ones; vectors that share a cell are compared
@@ -143,22 +145,26 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, tables: int =
     found when others connect it.
     """
     vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
-    size = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
-    sound = vectors.withColumn("size", size).where("size > 0 AND size < double('Infinity')")
-    classes = sound.groupBy("embedding", "size").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    common = (sound.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first() or [0])[0]
-    classes = table(classes.where(F.size("embedding") == common).select(
-        "node", F.transform("embedding", lambda x: x / F.col("size")).alias("unit"), "copies", "embedding"), "vectors")
-
-    filed = classes.select("node", "unit").mapInArrow(_cells_of(tables, probes, scale, seed), "node bigint, cell bigint")
+    # Divided by its greatest component first, a vector of any finite size has a finite length to divide by.
+    greatest = F.nullif(F.array_max(F.transform("embedding", F.abs)), F.lit(0.0))
+    scaled = vectors.withColumn("scaled", F.transform("embedding", lambda x: x / greatest))
+    size = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x))
+    sound = scaled.withColumn("size", size).where("size > 0 AND size < double('Infinity')")
+    classes = (sound.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"),
+                                              F.first("scaled").alias("scaled"), F.first("size").alias("size"))
+               .select("node", F.transform("scaled", lambda x: x / F.col("size")).alias("unit"), "copies", "embedding",
+                       F.size("embedding").alias("length")))
+    classes = table(classes, "vectors")
+
+    filed = classes.select("node", "unit", "length").mapInArrow(_cells_of(tables, probes, scale, seed), "node bigint, cell bigint")
     filed = table(filed.distinct(), "cells")
     shared = filed.groupBy("cell").count().where("count > 1").select("cell")
-    members = filed.join(shared, "cell").join(classes, "node").select(F.col("cell").alias("group"), "node", "unit")
+    members = filed.join(shared, "cell").join(classes, "node").select(F.col("cell").alias("group"), "node", "unit", "length")
     components = table(connected_components(_in_parts(members, split_at).mapInArrow(_connect(least), "a bigint, b bigint")),
                        "components")
 
     grouped = classes.join(components, classes.node == components.id).select(
-        F.col("component_id").alias("group"), "node", "unit", "copies")
+        F.col("component_id").alias("group"), "node", "unit", "length", "copies")
     links = (_in_parts(grouped, split_at).mapInArrow(_count(least), "node bigint, links bigint")
              .groupBy("node").agg(F.sum("links").alias("links")))
     found = (classes.join(links, "node", "left").join(components, classes.node == components.id, "left")

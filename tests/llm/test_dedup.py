@@ -112,6 +112,17 @@ def test_similar_vectors(spark):
             i: (sum(i in link for link in links), want[i], want[i] == i) for i, *_ in rows}
 
 
+def test_vectors_of_any_length_and_size_are_compared(spark):
+    """Short vectors among long ones, and components whose squares overflow or vanish."""
+    vectors = [*np.eye(12).tolist(), [1.0, 2.0], [2.0, 4.1], [1.0, 2.0], [-1.0, 2.0], [1e200, 2e200], [1e-200, 2e-200, 0.0], [5e-324, 1e-323, 0.0],
+               [7.0], [0.1], [-3.0]]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id bigint, embedding array<double>")
+    got = {row.vec_id: (row.n_links, row.component_id) for row in lattice.near_duplicate_vectors(table).collect()}
+    assert all(got[i] == (0, i) for i in (*range(12), 15, 21))
+    assert all(got[i] == (3, 12) for i in (12, 13, 14, 16))
+    assert got[17] == got[18] == (1, 17) and got[19] == got[20] == (1, 19)
+
+
 def test_lattice_recall():
     """Of pairs right at the threshold, at least nine in ten share a cell."""
     random = np.random.default_rng(3)
