@@ -10,6 +10,8 @@ partial aggregation; the results must be equal.
 
 from __future__ import annotations
 
+import re
+
 # Canonical bars: newest landed row per (ticker, trade_date).
 _CANON_PRICES = """
 canon_prices AS (
@@ -425,7 +427,35 @@ FROM ty WHERE dy >= 0.05 ORDER BY dy DESC, ticker LIMIT 10
 """
 
 # Report name -> reference SQL.
+
+
+def _changes(name: str, table: str, key: list[str], values: list[str], numbers: list[str]) -> str:
+    """Keys of one release table whose rows ingested before June 2026 and all rows give different values."""
+    before = re.sub(r"FROM (raw_\w+)", r"FROM (SELECT * FROM \1 WHERE ingested_at < TIMESTAMPTZ '2026-06-01 00:00:00+00')", table)
+    differ = " OR ".join([f"o.{c} IS DISTINCT FROM n.{c}" for c in values] + [
+        f"(o.{c} IS NULL) <> (n.{c} IS NULL) OR abs(o.{c} - n.{c}) > 1e-9 * greatest(abs(o.{c}), abs(n.{c}))" for c in numbers])
+    return f"""
+SELECT '{name}' AS table_name, ticker, {key[1] if len(key) > 1 else 'CAST(NULL AS DATE)'} AS day,
+       {'kind' if 'kind' in key else 'CAST(NULL AS VARCHAR)'} AS kind,
+       CASE WHEN o.here IS NULL THEN 'added' WHEN n.here IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM (SELECT *, 1 AS here FROM ({before})) AS o FULL JOIN (SELECT *, 1 AS here FROM ({table})) AS n USING ({', '.join(key)})
+WHERE o.here IS NULL OR n.here IS NULL OR {differ}"""
+
+
+RELEASE_CHANGES_SQL = " UNION ALL ".join([
+    _changes("funds", PROJECT_SERVING_SQL, ["ticker"],
+             ["cnpj", "name", "segment", "mandate", "manager", "administrator", "ipo_date", "listed"], []),
+    _changes("prices", f"WITH {_CANON_PRICES} SELECT * FROM canon_prices", ["ticker", "trade_date"], [],
+             ["open", "high", "low", "close", "volume"]),
+    _changes("dividends", ROLLUP_DISTRIBUTIONS_SQL, ["ticker", "ex_date", "kind"],
+             ["announce_date", "record_date", "payment_date", "source"], ["amount"]),
+    _changes("fundamentals", COMBINE_FUNDAMENTALS_SQL, ["ticker", "as_of"], [],
+             ["nav_per_share", "pvp", "assets_total", "equity_total", "num_investors", "liquidity_90d", "vacancy_physical",
+              "vacancy_financial", "occupancy_rate"]),
+])
+
 BY_REPORT = {
+    "release_changes": RELEASE_CHANGES_SQL,
     "fund_liquidity_ranking": FUND_LIQUIDITY_RANKING_SQL,
     "segment_summary": SEGMENT_SUMMARY_SQL,
     "dedupe_latest": DEDUPE_LATEST_SQL,

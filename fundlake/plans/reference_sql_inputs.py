@@ -502,8 +502,40 @@ SELECT ticker, COALESCE(cnpj, ''), COALESCE(isin, ''), '', COALESCE(name, ''), s
 FROM universe
 """
 
+# What a refresh of the logistic funds lands from the first half of 2026, and each one's newest bar after it.
+REFRESH_CHOSEN_FUNDS_SQL = f"""
+WITH chosen AS (SELECT DISTINCT ticker FROM raw_fund_list WHERE segment = 'logistic' AND {_valid('ticker')}),
+bars AS ({SCAN_PRICE_HISTORY_SQL}),
+new_bars AS (
+  SELECT b.* FROM bars b ANTI JOIN raw_quotes USING (ticker, trade_date, ingested_at)
+  WHERE ticker IN (FROM chosen) AND trade_date BETWEEN DATE '2026-01-01' AND DATE '2026-06-30'
+),
+events AS (SELECT e.* FROM ({SCAN_DISTRIBUTIONS_SQL}) e ANTI JOIN raw_distributions USING (event_id, ingested_at)),
+figures AS (SELECT f.* FROM ({SCAN_FUNDAMENTALS_SQL}) f ANTI JOIN raw_fundamentals USING (ticker, as_of, ingested_at)),
+{_RESPONSES},
+wrong AS (
+  SELECT t AS ticker FROM valid_responses
+  WHERE CASE WHEN NOT json_valid(body) THEN true
+             WHEN json_extract_string(body, '$.error') = 'true' THEN true
+             ELSE module = 'fundamentals' AND coalesce(json_array_length(body, '$.results'), 0) = 0 END
+),
+known AS (
+  SELECT ticker, trade_date, ingested_at, open, high, low, close, volume FROM raw_quotes
+  UNION ALL SELECT ticker, trade_date, ingested_at, open, high, low, close, volume FROM new_bars
+)
+SELECT ticker,
+       (SELECT count(DISTINCT (trade_date, ingested_at)) FROM new_bars b WHERE b.ticker = c.ticker) AS price_rows,
+       (SELECT count(DISTINCT (event_id, ingested_at)) FROM events e WHERE e.ticker = c.ticker) AS distribution_rows,
+       (SELECT count(DISTINCT (as_of, ingested_at)) FROM figures f WHERE f.ticker = c.ticker) AS fundamentals_rows,
+       (SELECT count(*) FROM wrong w WHERE w.ticker = c.ticker) AS errors,
+       (SELECT max(trade_date) FROM known k WHERE k.ticker = c.ticker) AS last_close_date,
+       (SELECT arg_max(close, (trade_date, ingested_at, open, high, low, close)) FROM known k WHERE k.ticker = c.ticker) AS last_close
+FROM chosen c
+"""
+
 # Reports whose whole result the SQL states.
 BY_REPORT = {
+    "refresh_chosen_funds": REFRESH_CHOSEN_FUNDS_SQL,
     "clean_identifiers": CLEAN_IDENTIFIERS_SQL,
     "bridge_isin_to_ticker": BRIDGE_ISIN_TO_TICKER_SQL,
     "scan_fund_list": SCAN_FUND_LIST_SQL,

@@ -14,14 +14,19 @@ import json
 import sys
 import time
 import traceback
+import uuid
 from dataclasses import dataclass, field
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundlake import schemas
-from fundlake.operators import canon, landing, metrics, quality, upsert, universe
+from fundlake.functions import clean_ticker, is_valid_ticker
+from fundlake.operators import landing, metrics, quality, universe
+from fundlake.plans import merge
 from fundlake.session import write_text
 from fundlake.sinks import serving as serving_sink
 from fundlake.sinks.lake import Lake
@@ -35,18 +40,18 @@ REPORT_SCHEMA = T.StructType([
 ])
 LANDING_STAGES = ["land_prices", "land_distributions", "land_fundamentals"]
 CANON_STAGES = ["funds", "prices", "distributions", "fundamentals", "snapshots"]
-DAILY_STAGES = ["universe", *LANDING_STAGES, *CANON_STAGES, "gate", "publish"]
+DAILY_STAGES = ["universe", *LANDING_STAGES, *CANON_STAGES, "export", "gate", "publish"]
 
 
 @dataclass
 class RunReport:
     run_id: str
-    stages: list[tuple[str, str, int | None, int | None]] = field(default_factory=list)
+    stages: list[tuple[str, str, int, int]] = field(default_factory=list)
     failure: str | None = None
     details: list[dict] = field(default_factory=list)
     since: float = field(default_factory=time.monotonic)
 
-    def add(self, stage: str, status: str, rows: int | None = None, errors: int | None = None) -> None:
+    def add(self, stage: str, status: str, rows: int = 0, errors: int = 0) -> None:
         """Note a stage's outcome, the seconds since the stage before it and the error being handled, if any."""
         now = time.monotonic()
         failed = status == "failed" and sys.exc_info()[0] is not None
@@ -59,7 +64,7 @@ class RunReport:
         self.failure = traceback.format_exc()
         done = {stage for stage, *_ in self.stages}
         for i, stage in enumerate([s for s in stages if s not in done]):
-            self.add(stage, "skipped" if i else "failed", None, None if i else 1)
+            self.add(stage, "skipped" if i else "failed", 0, 0 if i else 1)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(self.stages, REPORT_SCHEMA)
@@ -78,30 +83,46 @@ def _count(df: DataFrame) -> int:
 
 # -- landing --------------------------------------------------------------
 
-def land_responses(lake: Lake, responses: DataFrame, module: str, tickers: DataFrame | None = None) -> tuple[int, int]:
-    """Land one module of saved vendor responses; returns (rows appended, responses in error).
+class Landing(NamedTuple):
+    """Outcome of landing one module: rows new to the raw table, responses in error, rows scanned in all."""
 
-    Responses outside ``tickers`` and responses that yield nothing (error
-    bodies, empty results, invalid tickers) count as errors.  Landing is
-    retry-safe: identities already landed are skipped.
+    appended: int
+    errors: int
+    scanned: int
+
+
+# Per module of saved responses: raw table, its rows, their identity.
+MODULES = {
+    "history": ("raw_quotes", landing.price_rows, landing.QUOTE_IDENTITY),
+    "dividends": ("raw_distributions", landing.distribution_rows, landing.DISTRIBUTION_IDENTITY),
+    "fundamentals": ("raw_fundamentals", landing.fundamental_rows, landing.FUNDAMENTAL_IDENTITY),
+}
+
+
+def failed_responses(responses: DataFrame, module: str) -> DataFrame:
+    """Responses of valid tickers whose body is an error message or not JSON; for fundamentals also those without results."""
+    reasons = ["unparsable_body", "error_body", *(["empty_results"] if module == "fundamentals" else [])]
+    return vendor.response_errors(responses, module).where(F.col("reason").isin(reasons))
+
+
+def land_responses(lake: Lake, responses: DataFrame, module: str, tickers: DataFrame | None = None,
+                   price_window: tuple[dt.date, dt.date] | None = None, batch: str | None = None) -> Landing:
+    """Land one module of saved vendor responses of the given tickers (all when None).
+
+    Other tickers' responses count nowhere.  ``price_window`` keeps bars between two days, both
+    inclusive.  Landing is retry-safe: identities already landed are skipped.  ``batch`` names
+    the landing.
     """
+    if module not in MODULES:
+        raise ValueError(f"unknown module {module!r}")
+    table, scan, identity = MODULES[module]
     selected = landing.for_tickers(responses, tickers)
-    module_rows = responses.where(F.col("module") == module)
-    errors = _count(module_rows) - _count(selected.where(F.col("module") == module))
-    errors += _count(vendor.response_errors(selected, module))
-    if module == "history":
-        batch = landing.price_rows(selected)
-        days = landing.ingest_days(selected)
-        return lake.append_new("raw_quotes", schemas.RAW_QUOTES, batch, landing.QUOTE_IDENTITY, days), errors
-    if module == "dividends":
-        batch = landing.distribution_rows(selected)
-        days = landing.ingest_days(selected)
-        return lake.append_new("raw_distributions", schemas.RAW_DISTRIBUTIONS, batch, landing.DISTRIBUTION_IDENTITY, days), errors
-    if module == "fundamentals":
-        batch = landing.fundamental_rows(selected)
-        days = landing.ingest_days(selected)
-        return lake.append_new("raw_fundamentals", schemas.RAW_FUNDAMENTALS, batch, landing.FUNDAMENTAL_IDENTITY, days), errors
-    raise ValueError(f"unknown module {module!r}")
+    rows = scan(selected)
+    if price_window and module == "history":
+        rows = landing.filter_price_window(rows, None, *price_window)
+    scanned = rows.count()
+    appended = lake.append_new(table, schemas.RAW[table], rows, identity, landing.ingest_days(selected), batch) if scanned else 0
+    return Landing(appended, failed_responses(selected, module).count(), scanned)
 
 
 def land_universe(lake: Lake, universe_rows: DataFrame, run_ts) -> int:
@@ -124,6 +145,11 @@ def refresh_universe(lake: Lake, fund_pages: DataFrame, filings: DataFrame, run_
     return land_universe(lake, universe.build_universe(fund_pages, filings, year), run_ts), stats
 
 
+def count_filing_rejects(archives: DataFrame) -> int:
+    """Filing rows and files that can't be keyed."""
+    return _count(regulator.filing_rejects(regulator.classify_rows(archives)))
+
+
 def land_filings(lake: Lake, archives: DataFrame, run_ts, month: str | None = None) -> int:
     """Land regulator archives as one consolidated row per (cnpj, reference date), optionally one month."""
     consolidated = regulator.consolidate_filings(archives)
@@ -145,34 +171,17 @@ def ensure_tables(lake: Lake) -> None:
         lake.ensure_canon(name, schema)
 
 
-_CANON_KEYS = {"funds": ["ticker"], "prices": ["ticker", "trade_date"], "distributions": ["event_id"], "fundamentals": ["ticker", "as_of"]}
-
-
 def run_canon_stage(lake: Lake, stage: str, as_of, run_ts) -> int:
-    """Upsert one canonical table from the raw tables (or rebuild the snapshots); returns its row count."""
-    raw = raw_tables(lake)
-    if stage == "funds":
-        source = canon.fund_golden_record(raw["raw_fund_list"], raw["raw_filings"])
-        lake.write_upsert("funds", upsert.upsert_funds(lake.read_canon("funds", schemas.CANON_FUNDS), source))
-    elif stage == "prices":
-        source = canon.canon_prices(raw["raw_quotes"])
-        lake.write_upsert("prices", upsert.upsert_prices(lake.read_canon("prices", schemas.CANON_PRICES), source))
-    elif stage == "distributions":
-        source = canon.canon_distributions(raw["raw_distributions"])
-        lake.write_upsert("distributions", upsert.upsert_distributions(lake.read_canon("distributions", schemas.CANON_DISTRIBUTIONS), source))
-    elif stage == "fundamentals":
-        source = canon.combine_fundamentals(raw["raw_fundamentals"], raw["raw_filings"])
-        lake.write_upsert("fundamentals", upsert.upsert_fundamentals(lake.read_canon("fundamentals", schemas.CANON_FUNDAMENTALS), source))
-    elif stage == "snapshots":
+    """Merge what landed into one canonical table (or rebuild the snapshots); returns its row count."""
+    if stage == "snapshots":
         c = {name: lake.read_canon(name, schema) for name, schema in schemas.CANON.items()}
         snap = metrics.fund_snapshots(c["funds"], c["prices"], c["distributions"], c["fundamentals"], as_of, run_ts)
         snap.write.mode("overwrite").parquet(lake.canon_path("fund_snapshots"))
         return _count(lake.spark.read.parquet(lake.canon_path("fund_snapshots")))
-    else:
+    if stage not in merge.TABLES:
         raise ValueError(f"unknown stage {stage!r}; expected one of {CANON_STAGES}")
-    table = {"funds": schemas.CANON_FUNDS, "prices": schemas.CANON_PRICES, "distributions": schemas.CANON_DISTRIBUTIONS,
-             "fundamentals": schemas.CANON_FUNDAMENTALS}[stage]
-    return _count(lake.read_canon(stage, table))
+    merge.merge_landed(lake, stage)
+    return _count(lake.read_canon(stage, schemas.CANON[stage]))
 
 
 def transform_canon(lake: Lake, as_of, run_ts, stage: str | None = None) -> RunReport:
@@ -206,67 +215,111 @@ class RunSettings:
     monthly_tag: str | None = None
 
 
+def _write_report(lake: Lake, report: RunReport) -> None:
+    write_text(lake.spark, lake.path("reports", f"{report.run_id}.json"), report.to_json())
+
+
+def _refresh(lake: Lake, responses: DataFrame, settings: RunSettings, report: RunReport, tickers: DataFrame,
+             price_window: tuple[dt.date, dt.date] | None = None, batch: str | None = None) -> None:
+    """Land the tickers' responses, then merge, rebuild the snapshots, export, gate and publish, noting each stage."""
+    spark = lake.spark
+    for stage, module in zip(LANDING_STAGES, MODULES, strict=True):
+        try:
+            landed = land_responses(lake, responses, module, tickers, price_window, batch)
+            report.add(stage, "ok", landed.scanned, landed.errors)
+        except Exception:
+            report.failure = traceback.format_exc()
+            report.add(stage, "failed", 0, 1)
+    ensure_tables(lake)
+    for stage in CANON_STAGES:
+        report.add(stage, "ok", run_canon_stage(lake, stage, settings.as_of, settings.run_ts))
+    c = canon_tables(lake)
+    tables = serving_sink.serving_tables(c["funds"], c["prices"], c["distributions"], c["fundamentals"], c["snapshots"])
+    folder = lake.path("serving", settings.run_id)
+    dataset = serving_sink.export_serving(spark, tables, folder, settings.run_ts, settings.as_of)
+    serving_sink.write_violations(folder, dataset)
+    report.add("export", "ok", sum(dataset[name].count() for name in serving_sink.SERVING_TABLES))
+    raw = raw_tables(lake)
+    verdict = quality.quality_gate(raw["raw_fund_list"], raw["raw_quotes"], settings.as_of, settings.min_funds, settings.max_lag_days).first()
+    if not verdict["passed"]:
+        raise GateError(verdict["reason"])
+    report.add("gate", "ok")
+    serving_sink.publish_versioned(spark, dataset, lake.path("published"), settings.as_of.isoformat(), settings.run_id,
+                                   settings.run_ts, True, settings.monthly_tag)
+    report.add("publish", "ok", 1)
+
+
+class GateError(RuntimeError):
+    """The dataset must not be published; the text is the first failing reason."""
+
+
 def daily_refresh(lake: Lake, fund_pages: DataFrame, responses: DataFrame, settings: RunSettings,
                   report: RunReport | None = None) -> RunReport:
-    """The daily run: universe, landing, the four upserts, snapshots, export, gate and publish."""
-    spark = lake.spark
+    """The daily run: universe, landing, the four merges, snapshots, export, gate and publish.
+
+    Each stage reports ok, failed or skipped, its rows (for landings the rows scanned, for
+    canonical tables and the export the rows they hold, for a publish 1) and its errors.
+    Responses in error leave a landing ok.  The first other stage that fails has one error,
+    and the stages after it are skipped.  A dry run stops after the universe and writes
+    nothing, not even a report.
+    """
     report = report or RunReport(run_id=settings.run_id)
     try:
         filings = lake.read_raw("raw_filings", schemas.RAW_FILINGS)
         uni = universe.build_universe(fund_pages, filings, settings.universe_year)
         if settings.dry_run:
-            report.add("universe", "ok", _count(uni), 0)
+            report.add("universe", "ok", _count(uni))
             return report
         land_universe(lake, uni, settings.run_ts)
         landed_universe = lake.read_raw("raw_fund_list", schemas.RAW_FUND_LIST).where(
             F.col("ingested_at") == F.lit(settings.run_ts).cast("timestamp")
-        ).select("ticker")
-        report.add("universe", "ok", _count(landed_universe.distinct()), 0)
-        for stage, module in (("land_prices", "history"), ("land_distributions", "dividends"), ("land_fundamentals", "fundamentals")):
-            try:
-                rows, errors = land_responses(lake, responses, module, landed_universe)
-                report.add(stage, "ok", rows, errors)
-            except Exception:
-                report.failure = traceback.format_exc()
-                report.add(stage, "failed", 0, 1)
-        ensure_tables(lake)
-        failed = False
-        for stage in CANON_STAGES:
-            if failed:
-                report.add(stage, "skipped", None, None)
-                continue
-            try:
-                report.add(stage, "ok", run_canon_stage(lake, stage, settings.as_of, settings.run_ts), 0)
-            except Exception:
-                report.failure = traceback.format_exc()
-                report.add(stage, "failed", None, 1)
-                failed = True
-        if failed:
-            report.add("gate", "skipped", None, None)
-            report.add("publish", "skipped", None, None)
-            return report
-        c = canon_tables(lake)
-        tables = serving_sink.serving_tables(c["funds"], c["prices"], c["distributions"], c["fundamentals"], c["snapshots"])
-        dataset = serving_sink.export_serving(spark, tables, lake.path("serving", settings.run_id), settings.run_ts, settings.as_of)
-        serving_sink.write_violations(lake.path("serving", settings.run_id), dataset)
-        raw = raw_tables(lake)
-        verdict = quality.quality_gate(raw["raw_fund_list"], raw["raw_quotes"], settings.as_of, settings.min_funds, settings.max_lag_days).first()
-        passed = bool(verdict["passed"])
-        report.add("gate", "passed" if passed else "failed", int(verdict["fund_count"]), 0 if passed else 1)
-        if passed:
-            published = serving_sink.publish_versioned(
-                spark, dataset, lake.path("published"), settings.as_of.isoformat(), settings.run_id, settings.run_ts,
-                True, settings.monthly_tag,
-            )
-            report.add("publish", "ok", _count(published), 0)
-        else:
-            report.add("publish", "skipped", 0, 0)
-        return report
+        ).select("ticker").distinct()
+        report.add("universe", "ok", _count(landed_universe))
+        _refresh(lake, responses, settings, report, landed_universe)
     except Exception:
         report.stop(DAILY_STAGES)
-        return report
-    finally:
-        write_text(spark, lake.path("reports", f"{settings.run_id}.json"), report.to_json())
+    if not settings.dry_run:
+        _write_report(lake, report)
+    return report
+
+
+def refresh_chosen_funds(lake: Lake, responses: DataFrame, settings: RunSettings, tickers: DataFrame | None = None,
+                         price_window: tuple[dt.date, dt.date] | None = None) -> tuple[RunReport, DataFrame]:
+    """The daily run for chosen funds and a price window only; returns the run report and a row per chosen fund.
+
+    ``tickers`` (ticker) defaults to every fund of the raw fund list, the window to the two years
+    up to ``as_of``; invalid tickers are left out.  Funds not chosen land nothing.  A fund's row
+    holds the rows it landed per raw table, its responses in error, and its newest canonical bar
+    (null without one); it is also written below ``reports/``.  A second run lands nothing.
+    """
+    spark, report, batch = lake.spark, RunReport(run_id=settings.run_id), f"b{uuid.uuid4().hex}"
+    if tickers is None:
+        tickers = lake.read_raw("raw_fund_list", schemas.RAW_FUND_LIST)
+    chosen = tickers.select(clean_ticker(F.col("ticker")).alias("ticker")).where(is_valid_ticker(F.col("ticker"))).distinct()
+    chosen = lake.write_table(f"reports/{settings.run_id}-{batch}-chosen", chosen)
+    if price_window is None:
+        price_window = (settings.as_of.replace(year=settings.as_of.year - 2, day=min(settings.as_of.day, 28)), settings.as_of)
+    try:
+        _refresh(lake, responses, settings, report, chosen, price_window, batch)
+    except Exception:
+        report.stop(DAILY_STAGES[1:])
+    _write_report(lake, report)
+    funds = _per_fund(lake, responses, chosen, batch)
+    return report, lake.write_table(f"reports/{settings.run_id}-{batch}-funds", funds)
+
+
+def _per_fund(lake: Lake, responses: DataFrame, chosen: DataFrame, batch: str) -> DataFrame:
+    """One row per chosen ticker: rows landed in this batch, responses in error and the newest canonical bar."""
+    counted = {"raw_quotes": "price_rows", "raw_distributions": "distribution_rows", "raw_fundamentals": "fundamentals_rows"}
+    parts = [lake.read_batches(table, schemas.RAW[table], [batch] if batch in lake.batches(table) else []).select(
+        "ticker", F.lit(name).alias("what")) for table, name in counted.items()]
+    selected = landing.for_tickers(responses, chosen)
+    parts += [failed_responses(selected, module).select("ticker", F.lit("errors").alias("what")) for module in MODULES]
+    names = [*counted.values(), "errors"]
+    counts = reduce(DataFrame.unionByName, parts).groupBy("ticker").agg(*(F.count_if(F.col("what") == n).alias(n) for n in names))
+    newest = lake.read_canon("prices", schemas.CANON_PRICES).groupBy("ticker").agg(F.max(F.struct("trade_date", "close")).alias("last"))
+    return (chosen.join(counts, "ticker", "left").join(newest, "ticker", "left").fillna(0, names)
+            .select("ticker", *names, F.col("last.trade_date").alias("last_close_date"), F.col("last.close").alias("last_close")))
 
 
 def previous_month(as_of: dt.date) -> str:
@@ -285,10 +338,10 @@ def monthly_refresh(lake: Lake, archives: DataFrame, fund_pages: DataFrame, resp
     month = month or previous_month(settings.as_of)
     report = RunReport(run_id=settings.run_id)
     try:
-        report.add("land_filings", "ok", land_filings(lake, archives, settings.run_ts, month), 0)
+        report.add("land_filings", "ok", land_filings(lake, archives, settings.run_ts, month), count_filing_rejects(archives))
     except Exception:
         report.stop(["land_filings", *DAILY_STAGES])
-        write_text(lake.spark, lake.path("reports", f"{settings.run_id}.json"), report.to_json())
+        _write_report(lake, report)
         return report
     tag = f"data-v{month.replace('-', '.')}"
     tagged = RunSettings(**{**settings.__dict__, "monthly_tag": tag})

@@ -447,7 +447,7 @@ def land_vendor_distributions(spark: SparkSession, folder: str) -> DataFrame:
 
     lake = _lake(spark, folder, "land-dist")
     (qr,) = _tables(spark, folder, "quote_responses")
-    lake.report_landing("raw_distributions", *refresh.land_responses(lake, qr, "dividends"))
+    lake.report_landing("raw_distributions", *refresh.land_responses(lake, qr, "dividends")[:2])
     return lake.read_raw("raw_distributions", schemas.RAW_DISTRIBUTIONS)
 
 
@@ -543,6 +543,28 @@ def export_serving(spark: SparkSession, folder: str) -> DataFrame:
     return serving_sink.row_counts(written, serving_sink.SERVING_TABLES + serving_sink.EXTRA_TABLES)
 
 
+# The earlier release holds what was ingested before this instant.
+LAST_RELEASE = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
+
+
+def _release(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {
+        "funds": serving.project_serving(serving.funds_from_fund_list(canon.latest_fund_rows(raw["raw_fund_list"]))),
+        "prices": canon.canon_prices(raw["raw_quotes"]),
+        "dividends": serving.rollup_distributions(canon.canon_distributions(raw["raw_distributions"])),
+        "fundamentals": canon.combine_fundamentals(raw["raw_fundamentals"], raw["raw_filings"]),
+    }
+
+
+def release_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What a consumer of last month's release has to add, replace and drop to hold today's."""
+    from fundlake.operators import releases
+
+    raw = _raw(spark, folder)
+    before = {name: rows.where(F.col("ingested_at") < F.lit(LAST_RELEASE)) for name, rows in raw.items()}
+    return releases.release_changes(_release(before), _release(raw))
+
+
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     from fundlake.operators import quality
 
@@ -598,6 +620,20 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.daily_refresh(lake, pages, qr, _settings()).to_frame(spark)
 
 
+# The standard choice of a partial refresh: funds of one segment and the first half of 2026.
+CHOSEN_SEGMENT = "logistic"
+CHOSEN_WINDOW = (dt.date(2026, 1, 1), dt.date(2026, 6, 30))
+
+
+def refresh_chosen_funds(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the funds of one segment only; one row per fund of what landed and where its price stands."""
+    from fundlake.plans import refresh
+
+    fl, qr = _tables(spark, folder, "raw_fund_list", "quote_responses")
+    chosen = fl.where(F.col("segment") == CHOSEN_SEGMENT).select("ticker")
+    return refresh.refresh_chosen_funds(_lake(spark, folder, "chosen"), qr, _settings(), chosen, CHOSEN_WINDOW)[1]
+
+
 def monthly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     from fundlake.plans import refresh
 

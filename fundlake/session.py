@@ -66,16 +66,45 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a pointer or a manifest) through Hadoop's file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+def folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the folders that match a path pattern, through Hadoop's file system; none if nothing matches."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hpath, True)
+    return sorted({status.getPath().getName() for status in fs.globStatus(hpath) or ()})
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made and no longer needs."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def write_text(spark: SparkSession, path: str, text: str, only_new: bool = False) -> None:
+    """Write a small text file (a pointer or a manifest) through Hadoop's file system.
+
+    The text is written beside the file and then moved into place, so readers see the old
+    file or the whole new one.  With ``only_new`` an existing file stays and FileExistsError
+    is raised, also when two runs race for it.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    fs_package = jvm.org.apache.hadoop.fs
+    target, draft = fs_package.Path(path), fs_package.Path(f"{path}.{uuid.uuid4().hex[:12]}.draft")
+    out = target.getFileSystem(conf).create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    how = fs_package.Options.Rename
+    options = spark.sparkContext._gateway.new_array(how, 1)
+    options[0] = how.NONE if only_new else how.OVERWRITE
+    context = fs_package.FileContext.getFileContext(target.getFileSystem(conf).getUri(), conf)
+    try:
+        context.rename(draft, target, options)
+    except Exception:
+        target.getFileSystem(conf).delete(draft, False)
+        if only_new and exists(spark, path):
+            raise FileExistsError(path) from None
+        raise
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -17,12 +17,16 @@ latest bar backwards.  The state is one row per ticker.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fundlake import schemas
 from fundlake.operators import landing
+from fundlake.session import exists, read_text, remove_own, write_text
 from fundlake.sinks.lake import Lake
 
 
@@ -50,29 +54,43 @@ def latest_bars(quotes: DataFrame) -> DataFrame:
     )
 
 
-def start_latest_prices(quotes: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep ``table_path`` holding each ticker's newest bar while landed bars stream in.
+def read_latest_prices(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The newest whole version of a table kept by :func:`start_latest_prices`; None before the first one."""
+    pointer = f"{table_path}/current"
+    return spark.read.parquet(f"{table_path}/{read_text(spark, pointer)}") if exists(spark, pointer) else None
+
+
+def latest_prices_writer(spark: SparkSession, table_path: str) -> Callable[[DataFrame, int], None]:
+    """Merges a micro-batch's bars into the table as a new version and then points to it.
 
-    The aggregate runs in update mode; each micro-batch's changed tickers are
-    merged into the table (one row per ticker, so the table stays the size of
-    the fund universe).
+    A stop in any write leaves the version before readable, and the batch is merged again on
+    restart, which changes nothing.  Versions of this run that no reader can still need, those
+    before the last two, are removed.
     """
-    spark = quotes.sparkSession
+    made: list[str] = []
 
-    def each(changed: DataFrame, batch_id: int) -> None:
-        from fundlake.session import exists
+    def merge(changed: DataFrame, batch_id: int) -> None:
+        current = read_latest_prices(spark, table_path)
+        merged = changed if current is None else latest_bars(current.unionByName(changed))
+        version = f"versions/{batch_id}-{uuid.uuid4().hex[:12]}"
+        merged.write.parquet(f"{table_path}/{version}")
+        write_text(spark, f"{table_path}/current", version)
+        made.append(version)
+        while len(made) > 2:
+            remove_own(spark, f"{table_path}/{made.pop(0)}")
 
-        if exists(spark, table_path):
-            current = spark.read.parquet(table_path)
-            merged = latest_bars(current.unionByName(changed))
-        else:
-            merged = changed
-        staging = f"{table_path}.staging-{batch_id}"
-        merged.write.mode("overwrite").parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").parquet(table_path)
+    return merge
 
+
+def start_latest_prices(quotes: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep a table at ``table_path`` of each ticker's newest bar while landed bars stream in.
+
+    The aggregate runs in update mode; each micro-batch's changed tickers are merged into the
+    table (one row per ticker, so it stays the size of the fund universe).  Read it with
+    :func:`read_latest_prices`.
+    """
     writer = (
-        latest_bars(quotes).writeStream.outputMode("update").foreachBatch(each)
+        latest_bars(quotes).writeStream.outputMode("update").foreachBatch(latest_prices_writer(quotes.sparkSession, table_path))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -97,7 +97,7 @@ def test_daily_dry_run_writes_nothing(spark, small_lake):
     settings = refresh.RunSettings(as_of=runs.AS_OF, run_ts=runs.RUN_TS, universe_year=2025, run_id="dry", dry_run=True)
     report = refresh.daily_refresh(lake, pages, qr, settings)
     assert [s[0] for s in report.stages] == ["universe"]
-    assert not exists(spark, lake.path("raw")) and not exists(spark, lake.path("canon"))
+    assert not exists(spark, lake.root)
 
 
 def test_streamed_latest_bars_equal_batch(spark, small_lake, tmp_path):
@@ -107,11 +107,39 @@ def test_streamed_latest_bars_equal_batch(spark, small_lake, tmp_path):
     table = str(tmp_path / "latest")
     stream = spark.readStream.schema(rq.schema).option("maxFilesPerTrigger", 1).parquet(feed)
     stream_quotes.start_latest_prices(stream, table, str(tmp_path / "ckpt")).awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(table).drop("ingested_at").collect())
+    got = sorted(tuple(r) for r in stream_quotes.read_latest_prices(spark, table).drop("ingested_at").collect())
     want = sorted(tuple(r) for r in runs.latest_prices(spark, small_lake).collect())
     assert got == want
 
 
+def test_a_stopped_batch_leaves_the_live_prices_readable(spark, tmp_path, monkeypatch):
+    """Invented closes of one fund; the second batch stops before its version is pointed to and comes again."""
+    table = str(tmp_path / "live")
+
+    def bars(close: float, hour: int):
+        row = ("AAAA11", dt.date(2026, 6, 30), close, close, close, close, 1, dt.datetime(2026, 7, 1, hour))
+        return spark.createDataFrame([row], "ticker string, trade_date date, open double, high double, low double, close double, "
+                                            "volume bigint, ingested_at timestamp")
+
+    def closes() -> list[float]:
+        return [row.close for row in stream_quotes.read_latest_prices(spark, table).collect()]
+
+    def stop(*_):
+        raise OSError("made-up stop")
+
+    assert stream_quotes.read_latest_prices(spark, table) is None
+    merge, write = stream_quotes.latest_prices_writer(spark, table), stream_quotes.write_text
+    merge(bars(1.0, 1), 0)
+    monkeypatch.setattr(stream_quotes, "write_text", stop)
+    with pytest.raises(OSError):
+        merge(bars(2.0, 2), 1)
+    assert closes() == [1.0]
+    monkeypatch.setattr(stream_quotes, "write_text", write)
+    for batch, (close, hour) in enumerate([(2.0, 2), (1.5, 1), (3.0, 3)], start=1):
+        merge(bars(close, hour), batch)
+    assert closes() == [3.0]
+
+
 def test_price_window_rejects_an_invalid_requested_ticker(spark, small_lake):
     quotes = read_table(spark, small_lake, "raw_quotes")
     # A made-up request list with one malformed ticker.

@@ -17,7 +17,7 @@ def test_report_matches_reference_sql(spark, small_lake, name):
 
 
 @pytest.mark.parametrize("name", ["fund_snapshots", "trailing_yields", "dedupe_latest", "combine_fundamentals", "fund_golden_record",
-                                  "segment_summary", "fund_liquidity_ranking"])
+                                  "segment_summary", "fund_liquidity_ranking", "release_changes"])
 def test_report_matches_reference_sql_on_odd_rows(spark, odd_lake, name):
     df = getattr(runs, name)(spark, odd_lake)
     assert_same(df, odd_lake, reference_sql.BY_REPORT[name], ordered=name in ORDERED)

@@ -10,7 +10,7 @@ from tests.compare import assert_same
 
 # Reports run on the odd lake too: null cells, repeated rows and repeated keys.
 ON_ODD_ROWS = ["scan_fund_list", "scan_distributions", "scan_price_history", "scan_fixed_width_quotes",
-               "build_universe", "coverage_report", "export_serving", "quality_gate"]
+               "build_universe", "coverage_report", "export_serving", "quality_gate", "refresh_chosen_funds"]
 
 
 @pytest.mark.parametrize("name", sorted(ref.BY_REPORT))
