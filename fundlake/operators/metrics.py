@@ -50,6 +50,17 @@ def latest_prices(raw_quotes: DataFrame, tickers: list[str] | None = None) -> Da
     )
 
 
+def newest_bars(prices: DataFrame) -> DataFrame:
+    """Date and close of each ticker's newest canonical bar, found by partial aggregates alone."""
+    return prices.groupBy("ticker").agg(F.max(F.struct("trade_date", "close")).alias("last")).select(
+        "ticker", F.col("last.trade_date").alias("last_close_date"), F.col("last.close").alias("last_close"))
+
+
+def metrics_start(as_of) -> Column:
+    """The first day whose bars any price metric but the newest close reads."""
+    return F.date_sub(day(as_of), max(LIQUIDITY_WINDOW_DAYS, DRAWDOWN_WINDOW_DAYS))
+
+
 def price_metrics(
     prices: DataFrame,
     as_of,
@@ -223,24 +234,28 @@ def fund_snapshots(
     fundamentals: DataFrame,
     as_of,
     run_ts,
+    newest: DataFrame | None = None,
 ) -> DataFrame:
     """One metrics row per canonical fund; a fund without data keeps NULL metrics.
 
     ``funds``, ``prices``, ``distributions`` and ``fundamentals`` are the four
-    canonical tables.  Every part is a per-ticker aggregate, so the joins are
+    canonical tables.  ``prices`` may lack bars before :func:`metrics_start` when
+    ``newest`` gives each fund's newest bar as :func:`newest_bars` does; older bars are
+    never sorted either way.  Every part is a per-ticker aggregate, so the joins are
     between tables the size of the fund universe and are left to adaptive
     execution (broadcast when the runtime size allows it, else sort-merge).
     """
-    pm = price_metrics(prices, as_of)
+    pm = price_metrics(prices.where(F.col("trade_date") >= metrics_start(as_of)), as_of).drop("last_close", "last_close_date")
     dm = distribution_metrics(distributions, as_of)
-    newest = newest_fundamentals(fundamentals).select(
+    valued = newest_fundamentals(fundamentals).select(
         "ticker", F.col("pvp").alias("pvp_latest"), F.col("nav_per_share").alias("nav_per_share_latest")
     )
     j = (
         funds.select("ticker", "segment", "mandate")
+        .join(newest_bars(prices) if newest is None else newest, "ticker", "left")
         .join(pm, "ticker", "left")
         .join(dm, "ticker", "left")
-        .join(newest, "ticker", "left")
+        .join(valued, "ticker", "left")
     )
     lc = F.col("last_close")
     dy12 = F.try_divide(F.col("sum_12m"), lc)
@@ -269,14 +284,15 @@ def fund_snapshots_from_raw(
     as_of,
     run_ts,
 ) -> DataFrame:
-    """Snapshots over canonical tables rebuilt from the raw tables."""
+    """Snapshots over canonical tables rebuilt from the raw tables; of the bars only recent ones are rebuilt."""
     return fund_snapshots(
         fund_golden_record(raw_fund_list, raw_filings),
-        canon_prices(raw_quotes),
+        canon_prices(raw_quotes.where(F.col("trade_date") >= metrics_start(as_of))),
         canon_distributions(raw_distributions),
         combine_fundamentals(raw_fundamentals, raw_filings),
         as_of,
         run_ts,
+        latest_prices(raw_quotes).select("ticker", F.col("trade_date").alias("last_close_date"), F.col("close").alias("last_close")),
     )
 
 

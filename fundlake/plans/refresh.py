@@ -171,11 +171,27 @@ def ensure_tables(lake: Lake) -> None:
         lake.ensure_canon(name, schema)
 
 
+def recent_prices(lake: Lake, funds: DataFrame, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
+    """The bars that metrics need, from the last months' files, and each fund's newest bar.
+
+    Older months are read only when a fund has no bar in the recent ones, and then for such funds.
+    """
+    start = as_of - dt.timedelta(days=max(metrics.LIQUIDITY_WINDOW_DAYS, metrics.DRAWDOWN_WINDOW_DAYS))
+    recent = lake.read_canon("prices", schemas.CANON_PRICES, since=start)
+    newest = metrics.newest_bars(recent)
+    without = funds.select("ticker").join(newest, "ticker", "left_anti")
+    if not without.isEmpty():
+        older = lake.read_canon("prices", schemas.CANON_PRICES).join(without, "ticker", "left_semi")
+        newest = newest.unionByName(metrics.newest_bars(older))
+    return recent, newest
+
+
 def run_canon_stage(lake: Lake, stage: str, as_of, run_ts) -> int:
     """Merge what landed into one canonical table (or rebuild the snapshots); returns its row count."""
     if stage == "snapshots":
-        c = {name: lake.read_canon(name, schema) for name, schema in schemas.CANON.items()}
-        snap = metrics.fund_snapshots(c["funds"], c["prices"], c["distributions"], c["fundamentals"], as_of, run_ts)
+        c = {name: lake.read_canon(name, schema) for name, schema in schemas.CANON.items() if name != "prices"}
+        recent, newest = recent_prices(lake, c["funds"], as_of)
+        snap = metrics.fund_snapshots(c["funds"], recent, c["distributions"], c["fundamentals"], as_of, run_ts, newest)
         snap.write.mode("overwrite").parquet(lake.canon_path("fund_snapshots"))
         return _count(lake.spark.read.parquet(lake.canon_path("fund_snapshots")))
     if stage not in merge.TABLES:

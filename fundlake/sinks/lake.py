@@ -169,14 +169,16 @@ class Lake:
     def canon_path(self, name: str) -> str:
         return self.path("canon", name)
 
-    def read_canon(self, name: str, schema: T.StructType, months: list[str] | None = None) -> DataFrame:
-        """A canonical table, or only the given months of it (other months' files are not read)."""
+    def read_canon(self, name: str, schema: T.StructType, months: list[str] | None = None, since: dt.date | None = None) -> DataFrame:
+        """A canonical table, or only the given months of it, or those from a day's month on; other months' files are not read."""
         p = self.canon_path(name)
         if not exists(self.spark, p):
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.schema(_with_month(schema, name)).parquet(p)
         if months is not None:
             df = df.where(F.col(MONTH).isin(*months))
+        if since is not None:
+            df = df.where(F.col(MONTH) >= f"{since:%Y-%m}")
         # The first column is (part of) the key; a row without it only marks a month that lost all its rows.
         return df.where(F.col(schema.fieldNames()[0]).isNotNull()).select(*schema.fieldNames())
 

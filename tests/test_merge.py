@@ -91,3 +91,16 @@ def test_an_unchanged_rerun_stages_nothing(spark, small_lake):
     assert not staged and exists(spark, lake.path("merged", "prices"))
     assert refresh.transform_canon(lake, runs.AS_OF, runs.RUN_TS).stages == first.stages
     assert len(folders(spark, lake.path("merged", "prices", "*"))) == 1
+
+
+def test_snapshots_read_recent_months_only(spark):
+    """Invented bars: one fund with recent bars, then one whose only bar is old."""
+    lake, fund = Lake.fresh(spark, "t-recent"), spark.createDataFrame([("AAAA11",)], "ticker string")
+    land(lake, *[bar("AAAA11", dt.date(2024 + m // 12, m % 12 + 1, 9), float(m + 1), at(1)) for m in range(30)], bar("OLDD11", dt.date(2024, 2, 1), 7.0, at(1)))
+    merge.merge_landed(lake, "prices")
+    recent, newest = refresh.recent_prices(lake, fund, DAY)
+    assert recent.count() == 13
+    assert "PartitionFilters: [isnotnull(month" in recent._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(row) for row in newest.collect()] == [("AAAA11", dt.date(2026, 6, 9), 30.0)]
+    _, newest = refresh.recent_prices(lake, fund.unionByName(spark.createDataFrame([("OLDD11",)], "ticker string")), DAY)
+    assert {row.ticker: row.last_close for row in newest.collect()} == {"AAAA11": 30.0, "OLDD11": 7.0}
