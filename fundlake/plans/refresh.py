@@ -91,11 +91,11 @@ class Landing(NamedTuple):
     scanned: int
 
 
-# Per module of saved responses: raw table, its rows, their identity.
+# Per module of saved responses: raw table, its rows, their identity, the scan that they come from.
 MODULES = {
-    "history": ("raw_quotes", landing.price_rows, landing.QUOTE_IDENTITY),
-    "dividends": ("raw_distributions", landing.distribution_rows, landing.DISTRIBUTION_IDENTITY),
-    "fundamentals": ("raw_fundamentals", landing.fundamental_rows, landing.FUNDAMENTAL_IDENTITY),
+    "history": ("raw_quotes", landing.price_rows, landing.QUOTE_IDENTITY, vendor.scan_price_history),
+    "dividends": ("raw_distributions", landing.distribution_rows, landing.DISTRIBUTION_IDENTITY, vendor.scan_distributions),
+    "fundamentals": ("raw_fundamentals", landing.fundamental_rows, landing.FUNDAMENTAL_IDENTITY, vendor.scan_fundamentals),
 }
 
 
@@ -109,20 +109,31 @@ def land_responses(lake: Lake, responses: DataFrame, module: str, tickers: DataF
                    price_window: tuple[dt.date, dt.date] | None = None, batch: str | None = None) -> Landing:
     """Land one module of saved vendor responses of the given tickers (all when None).
 
-    Other tickers' responses count nowhere.  ``price_window`` keeps bars between two days, both
-    inclusive.  Landing is retry-safe: identities already landed are skipped.  ``batch`` names
-    the landing.
+    Other tickers' responses count nowhere.  Responses landed before are known by their id from
+    a ledger, which also tells their rows and errors, so no body is parsed again.  ``price_window``
+    keeps bars between two days, both inclusive; such a landing takes only part of a response and
+    stays out of the ledger.  Either way identities already landed are skipped, so a landing that
+    stopped can be run again.  ``batch`` names the landing.
     """
     if module not in MODULES:
         raise ValueError(f"unknown module {module!r}")
-    table, scan, identity = MODULES[module]
-    selected = landing.for_tickers(responses, tickers)
-    rows = scan(selected)
+    table, rows_of, identity, scan = MODULES[module]
+    selected = landing.for_tickers(responses, tickers).where(F.col("module") == module)
     if price_window and module == "history":
-        rows = landing.filter_price_window(rows, None, *price_window)
-    scanned = rows.count()
-    appended = lake.append_new(table, schemas.RAW[table], rows, identity, landing.ingest_days(selected), batch) if scanned else 0
-    return Landing(appended, failed_responses(selected, module).count(), scanned)
+        rows = landing.filter_price_window(rows_of(selected), None, *price_window)
+        appended = lake.append_new(table, schemas.RAW[table], rows, identity, landing.ingest_days(selected), batch)
+        return Landing(appended, failed_responses(selected, module).count(), rows.count())
+    new, appended = selected.join(lake.read_ledger(table), "response_id", "left_anti"), 0
+    if not new.isEmpty():
+        appended = lake.append_new(table, schemas.RAW[table], rows_of(new), identity, landing.ingest_days(new), batch)
+        outcomes = scan(new).select("response_id", F.lit(1).alias("row"), F.lit(False).alias("failed")).unionByName(
+            failed_responses(new, module).select("response_id", F.lit(0).alias("row"), F.lit(True).alias("failed")))
+        outcomes = outcomes.groupBy("response_id").agg(F.sum("row").alias("rows"), F.max("failed").alias("error"))
+        lake.note_landed(table, new.select("response_id").distinct().join(outcomes, "response_id", "left")
+                         .fillna(0, ["rows"]).fillna(False, ["error"]))
+    known = lake.read_ledger(table).join(selected.select("response_id"), "response_id", "left_semi")
+    totals = known.dropDuplicates(["response_id"]).agg(F.count_if("error").alias("errors"), F.sum("rows").alias("scanned")).first()
+    return Landing(appended, totals["errors"], totals["scanned"] or 0)
 
 
 def land_universe(lake: Lake, universe_rows: DataFrame, run_ts) -> int:

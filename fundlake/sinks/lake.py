@@ -6,6 +6,7 @@ A lake is a root folder on shared storage:
   the UTC day of ingestion, so that a retry only reads the days it touches, and by the
   landing that wrote the rows, so that a merge only reads what is new to it;
 * ``canon/<table>/`` canonical tables, date-keyed ones partitioned by month;
+* ``landed/<table>/`` the saved responses that a raw table already holds;
 * ``merged/<table>/`` which landings each canonical table already holds;
 * ``serving/`` and ``published/`` for exports and versions;
 * ``reports/`` run reports.
@@ -40,6 +41,8 @@ MONTH = "month"
 MOVABLE_KEYS = {"distributions": "event_id"}
 CANON_PARTITION_DATES = {"prices": "trade_date", "distributions": "ex_date", "fundamentals": "as_of"}
 
+LEDGER = "response_id bigint, rows bigint, error boolean"
+
 
 @dataclass
 class Lake:
@@ -164,6 +167,15 @@ class Lake:
         existing = self.read_raw_days(name, schema, ingest_days(batch) if days is None else days)
         return self.append_raw(name, not_yet_landed(batch, existing, identity), batch_name)
 
+    def read_ledger(self, name: str) -> DataFrame:
+        """Responses landed whole into a raw table: their id, the rows they gave and whether they were in error."""
+        path = self.path("landed", name)
+        return self.spark.read.schema(LEDGER).parquet(path) if exists(self.spark, path) else self.spark.createDataFrame([], LEDGER)
+
+    def note_landed(self, name: str, entries: DataFrame) -> None:
+        """Add responses to a raw table's ledger, once their rows are appended."""
+        entries.select("response_id", "rows", "error").write.mode("append").parquet(self.path("landed", name))
+
     # -- canon --------------------------------------------------------------
 
     def canon_path(self, name: str) -> str:

@@ -82,6 +82,18 @@ def test_other_funds_stay_untouched_and_a_second_run_lands_nothing(spark, small_
     assert sorted(lake.read_canon("prices", schemas.CANON_PRICES).collect(), key=str) == prices
 
 
+def test_responses_delivered_again_are_not_parsed(spark, small_lake):
+    """The second delivery has the same ids, and bodies that raise an error when read."""
+    lake = Lake.fresh(spark, "t-ledger", history=small_lake)
+    responses = read_table(spark, small_lake, "quote_responses")
+    unreadable = responses.withColumn("body", F.raise_error(F.lit("a body was read")).cast("string"))
+    for module in refresh.MODULES:
+        first = refresh.land_responses(lake, responses, module)
+        assert first.appended > 0 and first.scanned >= first.appended
+        again = refresh.land_responses(lake, unreadable, module)
+        assert again == (0, first.errors, first.scanned)
+
+
 def test_a_publish_stopped_between_any_two_writes_is_completed_by_a_rerun(spark, monkeypatch):
     """A tiny invented dataset; the pointers are the tag, the day's version and the latest one."""
     one = spark.range(1).select(F.lit("AAAA11").alias("ticker"), F.lit(dt.date(2026, 6, 30)).alias("trade_date"))
