@@ -253,8 +253,8 @@ def scan_fixed_width_quotes(spark: SparkSession, folder: str) -> DataFrame:
     from fundlake.sources import exchange
 
     (el,) = _tables(spark, folder, "exchange_lines")
-    _lake(spark, folder, "exchange").write_table("rejects/exchange_lines", exchange.rejected_lines(el))
-    return exchange.scan_fixed_width_quotes(el)
+    lines = _lake(spark, folder, "exchange").set_rejects_apart("exchange_lines", exchange.classify_lines(el))
+    return exchange.accepted_quotes(lines.where("outcome = 'accepted'"))
 
 
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,7 +294,8 @@ def scan_fund_registry(spark: SparkSession, folder: str) -> DataFrame:
     from fundlake.sources import regulator
 
     (fa,) = _tables(spark, folder, "filing_archives")
-    rows = _lake(spark, folder, "registry").set_rejects_apart("registry_rows", regulator.classify_rows(fa, regulator.REGISTRY_MARKER))
+    classified = regulator.classify_rows(fa, regulator.REGISTRY_MARKER).select(*regulator.REGISTRY_COLUMNS)
+    rows = _lake(spark, folder, "registry").set_rejects_apart("registry_rows", classified)
     return regulator.registry_rows(rows.where("outcome = 'accepted'"))
 
 

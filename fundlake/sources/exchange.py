@@ -91,7 +91,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def scan_fixed_width_quotes(lines: DataFrame) -> DataFrame:
     """Accepted quote records as daily bars of fund tickers; repeated lines stay repeated."""
-    return classify_lines(lines).where(F.col("reject_reason").isNull()).select(
+    return accepted_quotes(classify_lines(lines))
+
+
+def accepted_quotes(classified: DataFrame) -> DataFrame:
+    """The daily bars among rows of :func:`classify_lines`."""
+    return classified.where(F.col("reject_reason").isNull()).select(
         "line_id", "file_name", "ticker", "trade_date", "open", "high", "low", "close", "volume"
     )
 

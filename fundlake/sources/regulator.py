@@ -367,6 +367,11 @@ def scan_fund_registry(archives: DataFrame) -> DataFrame:
     return registry_rows(classify_rows(archives, REGISTRY_MARKER))
 
 
+# What registry rows and their rejects are made of; the raw headers and cells are not.
+REGISTRY_COLUMNS = ["archive_id", "member", "row_number", "damage", "cnpj_id", "reference_date", "reject_reason",
+                    "name", "isin", "mandate", "segment", "listed"]
+
+
 def registry_rows(classified: DataFrame) -> DataFrame:
     """Registry rows of :func:`classify_rows` output over the monthly 'geral' members."""
     return classified.where((F.col("row_number") >= 2) & F.col("reject_reason").isNull()).select(
