@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import cache
+from html import unescape
 from html.parser import HTMLParser
 
 import numpy as np
@@ -31,6 +33,10 @@ OTHER_WORDS = frozenset("ad ads advert advertisement alert aside banner breadcru
                         "disqus footer form header login masthead menu nav navbar navigation newsletter notice popup promo rail "
                         "related replies search share sidebar social sponsored subscribe tags widget".split())
 ATTRIBUTE_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+SECTION = re.compile(r"<!(?:--|\[)")  # comments and marked sections
+# Marked sections of other kinds, which end at the next ">" like any unknown declaration.
+UNKNOWN_SECTION = re.compile(r"<!\[(?!(?:temp|cdata|ignore|include|rcdata|if|else|endif)(?![-_.a-z0-9]))", re.IGNORECASE)
+SECTION_END = re.compile(r"--\s*>|\]\s*\]?\s*>")
 
 
 class PageTree(HTMLParser):
@@ -45,8 +51,14 @@ class PageTree(HTMLParser):
         self.parent, self.tags, self.words, self.marked = [-1], ["html"], [(0, 0)], [False]
         self.texts: list[tuple[int, str, int]] = []  # node, text, characters in links
         self.open, self.run, self.linked, self.links, self.hidden = [0], [], 0, 0, []
-        self.feed(html)
+        self.opened = Counter()  # open elements by tag
+        html = UNKNOWN_SECTION.sub("<!x", html)
+        closed = max((match.end() for match in SECTION_END.finditer(html)), default=0)
+        html = html[:closed] + SECTION.sub("", html[closed:])  # what never ends hides nothing
+        tags = html.rfind(">") + 1
+        self.feed(html[:tags])
         self.close()
+        self.handle_data(unescape(html[tags:]))  # no tag can end here
         self._end_run()
         self._part_mixed()
 
@@ -55,6 +67,12 @@ class PageTree(HTMLParser):
             values.append(value)
         return len(self.tags) - 1
 
+    def _leave(self) -> str:
+        """Close the innermost open element; returns its tag."""
+        tag = self.tags[self.open.pop()]
+        self.opened[tag] -= 1
+        return tag
+
     def _end_run(self) -> None:
         if self.run and (text := " ".join("".join(self.run).split())):
             self.texts.append((self.open[-1], text, self.linked))
@@ -69,7 +87,7 @@ class PageTree(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self.hidden == ["head"] and tag not in HIDDEN and tag not in VOID:
             self.hidden.clear()  # the head ends where the first element of the body begins
-        if tag in HIDDEN:
+        if tag in HIDDEN and tag not in self.hidden:
             self.hidden.append(tag)
         if self.hidden:
             return
@@ -82,11 +100,12 @@ class PageTree(HTMLParser):
         self._end_run()
         ends = ENDS.get(tag, ())
         while len(self.open) > 1 and ((last := self.tags[self.open[-1]]) == "p" or last in ends):
-            self.open.pop()
+            self._leave()
         found = [w.lower() for name, value in attrs if value and name in ("class", "id", "role") for w in ATTRIBUTE_WORD.findall(value)]
         words = (sum(w in MAIN_WORDS for w in found), sum(w in OTHER_WORDS for w in found))
         marked = self.marked[self.open[-1]] or any(name == MAIN for name, _ in attrs)
         self.open.append(self._add(self.open[-1], tag, words, marked))
+        self.opened[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:
@@ -94,9 +113,9 @@ class PageTree(HTMLParser):
                 del self.hidden[self.hidden.index(tag):]
         elif tag in INLINE:
             self.links = max(0, self.links - (tag == "a"))
-        elif any(self.tags[node] == tag for node in self.open[1:]):
+        elif self.opened[tag]:
             self._end_run()
-            while self.tags[self.open.pop()] != tag:
+            while self._leave() != tag:
                 pass
 
     def handle_data(self, data: str) -> None:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import unicodedata
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -79,8 +81,10 @@ def hits(automaton: ahocorasick.Automaton, folded: str) -> list[tuple[int, int,
     if not len(automaton):
         return []
     found = [(end - length + 1, end, weight) for end, (weight, length) in automaton.iter(folded)]
-    excused = [(start, end) for start, end, weight in found if not weight]
-    return [hit for hit in found if hit[2] and not any(a <= hit[0] and hit[1] <= b for a, b in excused)]
+    excused = sorted((start, end) for start, end, weight in found if not weight)
+    starts = [start for start, _ in excused]
+    reach = [-1, *accumulate((end for _, end in excused), max)]  # how far the first phrases extend
+    return [hit for hit in found if hit[2] and reach[bisect_right(starts, hit[0])] < hit[1]]
 
 
 def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,7 +185,12 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, lexicon_s
 
 
 def with_scores(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
-    """``docs`` with a toxicity score from 0 to 1 for each whole text; null texts count as empty."""
+    """``docs`` with a toxicity score from 0 to 1 for each whole text.
+
+    Null texts count as empty, repeated rows score alike, an empty table stays empty, and time
+    grows with a text's length.  A column already called ``column`` is replaced.
+    """
+    docs = docs.select([name for name in docs.columns if name != column])
     place = docs.columns.index("text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -31,6 +31,26 @@ def test_folding_and_exceptions():
     assert found == [1, 1, 1, 1, 0, 1, 0, 0]
 
 
+def test_exceptions_cover_single_hits_only():
+    """Against a look at every pair of hit and phrase; the words are invented."""
+    model = toxicity.ToxicityModel({" glorp": 5.0, " mip": 2.0}, frozenset({" glorp lake ", " old glorp ", " mip glorp lake ", " lake mip "}))
+    random, automaton = Random(8), model.automaton()
+    for _ in range(300):
+        folded = toxicity.fold(" ".join(random.choices(["glorp", "mip", "lake", "old", "glorpy"], k=random.randint(0, 12))))
+        found = [(end - length + 1, end, weight) for end, (weight, length) in automaton.iter(folded)]
+        excused = [(a, b) for a, b, weight in found if not weight]
+        assert toxicity.hits(automaton, folded) == [
+            hit for hit in found if hit[2] and not any(a <= hit[0] and hit[1] <= b for a, b in excused)]
+
+
+def test_long_texts_and_an_older_score(docs, corpus):
+    """Two megabytes of hits and exceptions take seconds; a score column from before is replaced."""
+    model = toxicity.ToxicityModel({" glorp": 5.0}, frozenset({" glorp lake "}))
+    assert len(toxicity.hits(model.automaton(), toxicity.fold("glorp lake glorp day " * 100_000))) == 100_000
+    scored = toxicity.with_scores(docs.withColumn("score", F.lit("old")), model)
+    assert scored.columns == [*docs.columns, "score"] and scored.where("score < 0.3").count() == len(corpus)
+
+
 def test_toxicity_without_labels(spark, docs, no_docs):
     model = toxicity.fit(docs, spark.createDataFrame([(3, None)], "doc_id bigint, toxic int"))
     assert toxicity.drop_toxic(docs, model).count() == docs.count()
@@ -161,3 +181,25 @@ def test_queries_match_reference_sql(spark, data_root_dir, query, sql):
             db.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         want = db.execute(sql).fetchall()
     assert sorted(map(tuple, query(spark, folder).collect())) == sorted(want)
+
+
+@pytest.mark.parametrize("broken", [
+    "<div><b></section>x", "<svg></b>", "<a ", "<p class='", "<![CDATA[>", "<![other]>", "<![", "<!--", "<!-- >", "</", "&#", "<"])
+def test_long_broken_markup_is_read_in_seconds(broken):
+    """Made-up pages of two megabytes that never close what they open."""
+    page = "<article><p>Some words.</p></article>" + broken * (2_000_000 // len(broken))
+    assert main_text.PageTree(page).texts[0][1] == "Some words."
+
+
+def test_choice_of_nodes_is_the_best_consistent_one():
+    """Against all choices of nodes in small random trees."""
+    random = Random(6)
+    for _ in range(60):
+        tree, size = main_text.PageTree(""), random.randint(2, 8)
+        tree.parent = [-1, *(random.randrange(node) for node in range(1, size))]
+        tree.texts = [(node, str(node), 0) for node in range(size)]
+        odds = np.array([random.uniform(-2, 2) for _ in range(size)])
+        choices = [{node for node in range(size) if bits >> node & 1} for bits in range(1 << size)]
+        whole = [c for c in choices if all(node == 0 or tree.parent[node] in c for node in c)]
+        best = max(whole, key=lambda c: sum(odds[node] for node in c))
+        assert tree.main_text(odds) == "\n\n".join(map(str, sorted(best)))
