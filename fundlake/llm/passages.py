@@ -89,7 +89,8 @@ def _gather(width: int, shards: int) -> Callable:
 
     A window that several documents of a task share is sent once, with the smallest of them;
     for the others it is confirmed at once.  So even a passage that a third of all documents
-    hold reaches its shard only once per task and flush.
+    hold reaches its shard only once per task and flush.  What is confirmed already is grouped
+    by document, not by passage, so that no group grows with the documents that share one.
     """
     def send(ids: list[int], found: list[tuple]) -> Iterator[pa.RecordBatch]:
         windows, places = map(np.concatenate, zip(*found, strict=True))
@@ -98,7 +99,8 @@ def _gather(width: int, shards: int) -> Callable:
         owner, first = places % np.uint64(shards), docs == firsts
         # Entries stay in order of document, so that only the windows take room in the shuffle.
         yield _rows(owner[first], docs[first], windows[first], firsts[:0])
-        yield _rows((shards + owner)[~first], docs[~first], windows[~first], firsts[~first])
+        later = docs[~first]
+        yield _rows(np.uint64(shards) + later.astype(np.uint64) % np.uint64(shards), later, windows[~first], firsts[~first])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, found, size = [], [], 0
@@ -196,8 +198,11 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
     left joined by one space.  Null, empty and short texts lose nothing, and neither do
     passages repeated only inside one document.  Other columns are not read.
 
-    Recurring windows are confirmed by their hashes in shards of bounded size.  The texts are
-    then joined with what was confirmed for them, and each block of documents is streamed
+    Rows that repeat an id are cleaned one by one and never count as earlier than each other.
+
+    Recurring windows are confirmed by their 64-bit hashes in shards of bounded size.  A window
+    meets only the half million or so of its shard, so that among 10^13 windows less than one
+    clash is to be expected.  The texts are then joined with what was confirmed for them, and each block of documents is streamed
     through an automaton of the passages that concern it.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")

@@ -6,6 +6,7 @@ import hashlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from fundlake.llm import exact_dedup, lattice, passages, simhash
@@ -94,6 +95,20 @@ def test_repeated_passages(docs, corpus):
     assert removed > 200
 
 
+def test_shared_passages_load_no_single_group(spark):
+    """A passage of every document is confirmed in groups that none of them outgrows."""
+    passage = " ".join(f"word{i}" for i in range(13))
+    batch = pa.record_batch([pa.array(range(4000)), pa.array([passage] * 4000)], names=["doc_id", "text"])
+    sizes = [len(row) // 8 for rows in passages._gather(13, 50)(iter([batch])) for row in rows.column("docs").to_pylist()]
+    assert sum(sizes) == 4000 and max(sizes) <= 80
+
+
+def test_rows_that_repeat_an_id_keep_their_passages(spark):
+    passage = " ".join(f"word{i}" for i in range(20))
+    twice = spark.createDataFrame([(4, passage), (4, passage), (5, f"new {passage}")], "doc_id bigint, text string")
+    assert sorted((r.doc_id, r.n_removed) for r in passages.remove_repeated_passages(twice).collect()) == [(4, 0), (4, 0), (5, 20)]
+
+
 def test_similar_vectors(spark):
     random = np.random.default_rng(2)
     base = random.standard_normal((60, 16))
