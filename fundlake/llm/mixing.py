@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fundlake.llm.common import table
 
 BUCKET_BITS = 12  # a leaf's documents are totalled in 4,096 buckets of their shuffled order
+BROADCAST_LEAVES = 100_000  # tables of a row per leaf are broadcast up to so many leaves
 UNKNOWN = "unknown"
 Path = tuple[str, ...]
 
@@ -68,31 +69,39 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[Path, fl
     copies (0: left out).  Null levels form a leaf named "unknown"; texts without words
     have no tokens and come with the part of the order they fall in.  The driver holds one number per leaf; a leaf with
     a third of all rows is totalled in buckets and only the bucket at the cut is sorted.
+    Levels may have any name but those of the other result columns.  Rows that repeat an id
+    count one by one.
     """
-    names = list(levels)
+    if taken := {"doc_id", "n_tokens", "copies"} & {name.lower() for name in levels}:
+        raise ValueError(f"levels named like result columns: {sorted(taken)}")
+    names = [f"level_{i}" for i in range(len(levels))]
     words = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), r"\s+"), lambda w: w != ""))
-    facts = table(docs.select("doc_id", *(F.coalesce(c.cast("string"), F.lit(UNKNOWN)).alias(n) for n, c in levels.items()),
+    facts = table(docs.select("doc_id", *(F.coalesce(c.cast("string"), F.lit(UNKNOWN)).alias(n) for n, c in zip(names, levels.values(), strict=True)),
                               words.cast("bigint").alias("n_tokens")), "mix")
     tokens = {tuple(row[:-1]): row[-1] for row in facts.groupBy(names).agg(F.sum("n_tokens")).collect()}
     budgets = allocate(budget_share * sum(tokens.values()), {k: v * max_epochs for k, v in tokens.items()}, weights)
     plan = [(*leaf, int(budgets[leaf] // total) if total else 0, int(budgets[leaf] % total) if total else 0)
             for leaf, total in tokens.items()]
-    leaves = docs.sparkSession.createDataFrame(plan, ", ".join(f"`{n}` string" for n in names) + ", epochs int, rest bigint")
-    return _cut(facts, leaves, names, seed)
+    leaves = docs.sparkSession.createDataFrame(plan, ", ".join(f"{n} string" for n in names) + ", epochs int, rest bigint")
+    small = F.broadcast if len(plan) <= BROADCAST_LEAVES else lambda side: side
+    return _cut(facts, leaves, names, seed, small).withColumnsRenamed(dict(zip(names, levels, strict=True)))
 
 
-def _cut(facts: DataFrame, leaves: DataFrame, names: Sequence[str], seed: int) -> DataFrame:
-    """Count whole epochs, and one more for documents before the point where the rest is used up."""
+def _cut(facts: DataFrame, leaves: DataFrame, names: Sequence[str], seed: int, small: Callable) -> DataFrame:
+    """Count whole epochs, and one more for documents before the point where the rest is used up.
+
+    ``small`` marks tables of a row per leaf for broadcasting if there are few leaves.
+    """
     order = F.xxhash64(F.lit(seed), "epochs", "doc_id")
-    placed = (facts.join(F.broadcast(leaves), list(names)).withColumn("place", order)
+    placed = (facts.join(small(leaves), list(names)).withColumn("place", order)
               .withColumn("bucket", F.shiftrightunsigned("place", 64 - BUCKET_BITS)))
     running = Window.partitionBy(*names).orderBy("bucket")
     totals = placed.groupBy(*names, "bucket", "rest").agg(F.sum("n_tokens").alias("size"))
     before = F.sum("size").over(running) - F.col("size")
     cuts = (totals.withColumn("before", before).where("before + size > rest")
             .groupBy(*names).agg(F.min(F.struct("bucket", "before")).alias("cut")))
-    marked = placed.join(F.broadcast(cuts), list(names), "left")
-    inside = Window.partitionBy(*names).orderBy(F.col("place"), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    marked = placed.join(small(cuts), list(names), "left")
+    inside = Window.partitionBy(*names).orderBy(F.col("place"), "doc_id", "n_tokens").rowsBetween(Window.unboundedPreceding, 0)
     at_cut = marked.where("bucket = cut.bucket").withColumn(
         "more", (F.col("cut.before") + F.sum("n_tokens").over(inside) <= F.col("rest")).cast("int"))
     others = marked.where("cut IS NULL OR bucket <> cut.bucket").withColumn(
@@ -101,5 +110,8 @@ def _cut(facts: DataFrame, leaves: DataFrame, names: Sequence[str], seed: int) -
 
 
 def keep_mixed(docs: DataFrame, mixed: DataFrame) -> DataFrame:
-    """The documents of ``docs`` that ``mixed`` has at least once, each once, all columns as they are."""
+    """The documents of ``docs`` that ``mixed`` has at least once, each once, all columns as they are.
+
+    Rows that repeat an id stay together.
+    """
     return docs.join(mixed.where("copies > 0").select("doc_id"), "doc_id", "left_semi").select(docs.columns)

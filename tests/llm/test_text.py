@@ -78,6 +78,23 @@ def test_mix_meets_its_budget(spark, no_docs):
     assert mixing.mix(no_docs, {"source": F.lit("x")}, {}, 0.5).count() == 0
 
 
+def test_mix_of_any_size_and_level_names(spark, monkeypatch):
+    """Levels may be called like helper columns; many leaves are joined without a broadcast."""
+    rows = [(i, "w " * (1 + i % 9), f"s{i % 7}") for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    levels = {"bucket": F.lit("all"), "epochs": F.col("source")}
+    few = mixing.mix(docs, levels, {}, 0.5, seed=2)
+    monkeypatch.setattr(mixing, "BROADCAST_LEAVES", 0)
+    many = mixing.mix(docs, levels, {}, 0.5, seed=2)
+    assert few.columns == ["doc_id", "bucket", "epochs", "n_tokens", "copies"]
+    assert sorted(few.collect()) == sorted(many.collect())
+    with pytest.raises(ValueError, match="copies"):
+        mixing.mix(docs, {"copies": F.col("source")}, {}, 0.5)
+    kept = mixing.keep_mixed(docs, few)
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in few.collect() if r.copies}
+
+
 def test_piece_ids_match_the_library(docs, corpus, no_docs, tokenizer_file):
     model = tokenizer_file("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
