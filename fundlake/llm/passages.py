@@ -90,7 +90,8 @@ def _gather(width: int, shards: int) -> Callable:
     A window that several documents of a task share is sent once, with the smallest of them;
     for the others it is confirmed at once.  So even a passage that a third of all documents
     hold reaches its shard only once per task and flush.  What is confirmed already is grouped
-    by document, not by passage, so that no group grows with the documents that share one.
+    by document, not by passage.  Windows that only overlap a common passage differ by document
+    and still meet in the shard of the run they share.
     """
     def send(ids: list[int], found: list[tuple]) -> Iterator[pa.RecordBatch]:
         windows, places = map(np.concatenate, zip(*found, strict=True))
