@@ -11,6 +11,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,6 +21,7 @@ SIGNS = b".,!?*#$%&;:"
 CACHED_LENGTH = 64  # longer words are merged each time, so what is kept is bounded in bytes too
 SHORT = 64  # symbols of a word that is merged together with others
 DOCS_AT_ONCE = 512
+WORDS_AT_ONCE = 4096  # new words that are split and merged together
 PLACE = (1 << 32) - 1  # the part of a leaf that tells the place of its pair
 UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 # Byte-level vocabularies spell a byte as its Latin-1 character if that one prints, else as the next free one from 256.
@@ -131,6 +133,19 @@ class PairMerger:
         return [symbol for symbol in symbols if symbol >= 0]
 
 
+def _read_config(tokenizer: str) -> dict:
+    """The content of a tokenizers JSON file; raises ValueError for other kinds than plain BPE."""
+    config = json.loads(tokenizer)
+    model, added, decoder = config["model"], config["added_tokens"], config.get("decoder")
+    if model["type"] != "BPE" or any(model.get(name) for name in UNSUPPORTED):
+        raise ValueError("only BPE models without dropout, unknown token, prefix or byte fallback are supported")
+    if any(token[name] for token in added for name in ("normalized", "single_word", "lstrip", "rstrip")):
+        raise ValueError("only added tokens that are matched as they stand are supported")
+    if decoder and decoder["type"] != "ByteLevel":
+        raise ValueError("only byte-level decoders, or none, are supported")
+    return config
+
+
 class BpeModel(dict):
     """A BPE tokenizer of the tokenizers library, with the ids (32-bit, as bytes) of words seen lately.
 
@@ -143,33 +158,20 @@ class BpeModel(dict):
         """``tokenizer`` is the content of a tokenizers JSON file; raises ValueError for other kinds than plain BPE."""
         super().__init__()
         self.older: dict = {}
-        config, library = json.loads(tokenizer), Tokenizer.from_str(tokenizer)
+        config, library = _read_config(tokenizer), Tokenizer.from_str(tokenizer)
         self.normalise = library.normalizer.normalize_str if library.normalizer else str
         self.split = library.pre_tokenizer.pre_tokenize_str
-        model, added = config["model"], config["added_tokens"]
-        if model["type"] != "BPE" or any(model.get(name) for name in UNSUPPORTED):
-            raise ValueError("only BPE models without dropout, unknown token, prefix or byte fallback are supported")
-        if any(token[name] for token in added for name in ("normalized", "single_word", "lstrip", "rstrip")):
-            raise ValueError("only added tokens that are matched as they stand are supported")
-        decoder = config.get("decoder")
-        if decoder and decoder["type"] != "ByteLevel":
-            raise ValueError("only byte-level decoders, or none, are supported")
+        model = config["model"]
         vocabulary, self.suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         self.vocabulary = vocabulary
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self.merger = PairMerger([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs])
-        self.added = {token["content"]: token["id"] for token in added}
+        self.added = {token["content"]: token["id"] for token in config["added_tokens"]}
         self.parted = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or r"(?!)")
         self.by_word = self._parts("a b\n'\t.") == ["a", "b", "'", "."] and not any(re.search(r"\s", t) for t in self.added)
         # Whether the case of letters does not matter, letters stay together and signs stand apart from them.
         self.plain = self.by_word and self._parts(f"{ascii_uppercase},.1{SIGNS.decode()}") == [
             ascii_lowercase, ",.", "1", SIGNS.decode()]
-        tokens = vocabulary | self.added
-        self.written = [b""] * (1 + max(tokens.values()))
-        for token, number in tokens.items():
-            spelled = decoder and all(letter in SPELLED_BYTES for letter in token)
-            self.written[number] = bytes(map(SPELLED_BYTES.__getitem__, token)) if spelled else token.encode()
-        self.between = b"" if decoder else b" "
 
     def _parts(self, text: str) -> list[str]:
         """The parts of a text without added tokens that merge each for itself."""
@@ -177,8 +179,8 @@ class BpeModel(dict):
         return [part for part, _ in self.split(text)] if text else []
 
     def _letters(self, part: str) -> list[int]:
-        letters = [*part[:-1], part[-1] + self.suffix]
-        return [self.vocabulary[letter] for letter in letters if letter in self.vocabulary]
+        symbols = [*map(self.vocabulary.get, part[:-1]), self.vocabulary.get(part[-1] + self.suffix)]
+        return [symbol for symbol in symbols if symbol is not None] if None in symbols else symbols
 
     def _split_added(self, text: str) -> list[str | int]:
         """The parts of a text, and the ids of the added tokens between them."""
@@ -188,68 +190,126 @@ class BpeModel(dict):
             start = token.end()
         return parts + self._parts(text[start:])
 
+    def _split_words(self, words: list[str]) -> list[list[str | int]]:
+        """What :meth:`_split_added` gives for each word; words without white space or added tokens are split together."""
+        alone = {i for i, word in enumerate(words) if len(word.split()) != 1 or self.parted.search(word)}
+        together = [i for i in range(len(words)) if i not in alone]
+        text = self.normalise(" ".join([words[i] for i in together])) if together else ""
+        ends = np.cumsum([len(word) + 1 for word in text.split(" ")]).tolist()
+        if len(ends) != len(together):
+            return [self._split_added(word) for word in words]
+        split: list[list[str | int]] = [self._split_added(word) if i in alone else [] for i, word in enumerate(words)]
+        at = 0
+        for part, (start, _) in self.split(text):
+            while start >= ends[at]:
+                at += 1
+            split[together[at]].append(part)
+        return split
+
     def _learn(self, units: set) -> None:
         """Note the ids of words or parts that are not at hand: known from before, put together or merged anew."""
+        self.update((unit, self.older[unit]) for unit in units & self.older.keys())
+        units = units - self.older.keys()
         closed = {unit: core for unit in units if (core := self._core(unit)) is not None}
         if closed:
             self._learn({part for unit, core in closed.items() for part in (core, unit[len(core):])} - self.keys())
-        new = []
-        for unit in units:
-            if unit in closed:
-                self[unit] = self[closed[unit]] + self[unit[len(closed[unit]):]]
-            elif (known := self.older.get(unit)) is not None:
-                self[unit] = known
-            elif not self.by_word or (self.plain and unit.isalpha() and unit.islower()):
-                new.append((unit, [unit.decode() if self.by_word else unit]))
-            else:
-                new.append((unit, self._split_added(unit.decode())))
-        merged = iter(self.merger.merge_all([self._letters(part) for _, parts in new for part in parts if isinstance(part, str)]))
-        for unit, parts in new:
-            self[unit] = array("i", [i for part in parts for i in ((part,) if isinstance(part, int) else next(merged))]).tobytes()
+            self.update((unit, self[core] + self[unit[len(core):]]) for unit, core in closed.items())
+        whole, mixed = [], []
+        for unit in units - closed.keys() - self.keys():
+            (whole if not self.by_word or (self.plain and unit.isalpha() and unit.islower()) else mixed).append(unit)
+        for at in range(0, len(whole), WORDS_AT_ONCE):
+            some = whole[at:at + WORDS_AT_ONCE]
+            self.update(zip(some, self._merge([unit.decode() for unit in some] if self.by_word else some), strict=True))
+        for at in range(0, len(mixed), WORDS_AT_ONCE):
+            some = mixed[at:at + WORDS_AT_ONCE]
+            split = self._split_words([unit.decode() for unit in some])
+            parts = [*{part for own in split for part in own if isinstance(part, str)}]
+            ids = dict(zip(parts, self._merge(parts), strict=True)) | {i: _packed([i]) for i in self.added.values()}
+            self.update((unit, b"".join([ids[part] for part in own])) for unit, own in zip(some, split, strict=True))
+
+    def _merge(self, parts: list[str]) -> list[bytes]:
+        return [*map(_packed, self.merger.merge_all([*map(self._letters, parts)]))]
 
     def _core(self, unit: bytes | str) -> bytes | None:
         """A word without the signs at its end, if they never merge with what comes before."""
-        if not self.by_word or not self.plain or unit[-1] not in SIGNS:
+        if not self.by_word or not self.plain or unit[-1] not in SIGNS or len(unit) > CACHED_LENGTH:
             return None
         core = unit.rstrip(SIGNS)
         return core if core[-1:].isalnum() else None
 
-    def _words(self, text: str) -> list[bytes]:
+    def _lowered(self, text: str) -> bytes:
+        """A text in lower case if its words are looked up so."""
         raw = text.encode()
         small = raw.lower() if self.plain else raw
-        return (raw if any(token.encode() in small for token in self.added) else small).split()
+        return raw if any(token.encode() in small for token in self.added) else small
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts, each as 32-bit integers in a row."""
-        units = [self._words(text) if self.by_word else self._split_added(text) for text in texts]
-        missing = set().union(*units) - self.keys()
-        for number in [unit for unit in missing if isinstance(unit, int)]:
-            self[number] = array("i", [number]).tobytes()
-            missing.remove(number)
+        if self.by_word:
+            lowered = pa.array([*map(self._lowered, texts)], pa.large_binary()).view(pa.large_string())
+            words = pc.ascii_split_whitespace(lowered)
+            ends, words = words.offsets.to_numpy(), words.flatten().dictionary_encode()
+            units, places = words.dictionary.view(pa.large_binary()).to_numpy(zero_copy_only=False).tolist(), words.indices
+        else:
+            split = [self._split_added(text) for text in texts]
+            ends, numbers = np.cumsum([0, *map(len, split)]), {}
+            places = pa.array([numbers.setdefault(unit, len(numbers)) for own in split for unit in own], pa.int32())
+            units = [*numbers]
+        known = {b"": b""} | {unit: _packed([unit]) for unit in units if isinstance(unit, int)}
+        missing = set(units) - known.keys() - self.keys()
         self._learn(missing)
-        ids = [b"".join(map(self.__getitem__, own)) for own in units]
+        ids = pa.array([known[unit] if unit in known else self[unit] for unit in units], pa.large_binary()).take(places)
+        starts = np.frombuffer(ids.buffers()[1], np.int64)[ends].tolist() if len(ids) else [0] * len(ends)
+        content = memoryview(ids.buffers()[2] or b"")
         for unit in missing:
             if len(unit) > CACHED_LENGTH:
                 del self[unit]
         if len(self) > CACHE_WORDS:  # forget only what was not seen since the last time
             self.older = dict(self)
             self.clear()
-        return ids
+        return [content[start:end].tobytes() for start, end in zip(starts, starts[1:], strict=False)]
+
+
+class BpeSpelling:
+    """What the ids of a BPE tokenizer stand for, added tokens included."""
+
+    def __init__(self, tokenizer: str) -> None:
+        """``tokenizer`` is the content of a tokenizers JSON file, of the kinds that :class:`BpeModel` takes."""
+        config = _read_config(tokenizer)
+        tokens = config["model"]["vocab"] | {token["content"]: token["id"] for token in config["added_tokens"]}
+        written = [b""] * (1 + max(tokens.values()))
+        for token, number in tokens.items():
+            spelled = config.get("decoder") and all(letter in SPELLED_BYTES for letter in token)
+            written[number] = bytes(map(SPELLED_BYTES.__getitem__, token)) if spelled else token.encode()
+        self.written = pa.array(written, pa.large_binary())
+        self.between = b"" if config.get("decoder") else b" "
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; without a decoder, the tokens parted by spaces."""
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+        tokens = pa.ListArray.from_arrays(pa.array(ends), self.written.take(ids.flatten()))
+        texts = pc.binary_join(tokens, pa.scalar(self.between, pa.large_binary()))
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:  # ids can part the bytes of a letter
+            return pa.array([text.decode("utf-8", "replace") for text in texts.to_pylist()], pa.string())
+
 
-    def decode(self, ids: Sequence[int]) -> str:
-        """The text of ids, added tokens included; without a decoder, the tokens parted by spaces."""
-        return self.between.join(map(self.written.__getitem__, ids)).decode("utf-8", "replace")
+def _packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
 
 
-_models: dict[int, BpeModel] = {}
+_models: dict[tuple[type, int], BpeModel | BpeSpelling] = {}
 
 
-def _model(tokenizer: str) -> BpeModel:
+def _model(kind: type, tokenizer: str) -> BpeModel | BpeSpelling:
     """The compiled model, kept with its words between a worker's tasks."""
-    key = hash(tokenizer)
+    key = kind, hash(tokenizer)
     if key not in _models:
-        _models.clear()
-        _models[key] = BpeModel(tokenizer)
+        for old in [old for old in _models if old[0] is kind]:
+            del _models[old]
+        _models[key] = kind(tokenizer)
     return _models[key]
 
 
@@ -259,7 +319,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _encoder(tokenizer: str) -> Callable:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _model(tokenizer)
+        model = _model(BpeModel, tokenizer)
         for part in _slices(batches):
             ids = model.encode([text.as_py() or "" for text in part.column(1)])
             ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
@@ -271,10 +331,9 @@ def _encoder(tokenizer: str) -> Callable:
 
 def _decoder(tokenizer: str) -> Callable:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _model(tokenizer)
+        spelling = _model(BpeSpelling, tokenizer)
         for part in _slices(batches):
-            texts = [model.decode(ids.values.to_pylist() if ids.is_valid else ()) for ids in part.column(1)]
-            yield pa.record_batch([*part.columns, pa.array(texts, pa.string())], names=["doc_id", "token_ids", "n_tokens", "decoded"])
+            yield pa.record_batch([*part.columns, spelling.decode(part.column(1))], names=["doc_id", "token_ids", "n_tokens", "decoded"])
     return decode
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from array import array
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -42,6 +43,24 @@ def test_long_words_merge_like_short_ones(tokenizer_file):
     assert len(model.encode([text])[0]) > 4 * 50_000
 
 
+def test_a_decoder_joins_whole_batches_without_a_call_per_text(tokenizer_file):
+    """Letters whose bytes are parted, missing lists and slices decode like single texts."""
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        library = Tokenizer.from_str(tokenizer_file(name).decode())
+        ids = [library.encode(text, add_special_tokens=False).ids for text in ("one two", "", "漢 é 😀", "It's 12!")]
+        lists = pa.array([[1], *ids, None, ids[2][:1]], pa.list_(pa.int32())).slice(1)
+        want = [library.decode(own, skip_special_tokens=False) for own in [*ids, [], ids[2][:1]]]
+        assert bpe.BpeSpelling(tokenizer_file(name).decode()).decode(lists).to_pylist() == want
+
+
+def test_words_split_together_give_the_parts_of_each(tokenizer_file):
+    """Made-up words, some with white space or added tokens inside, which are split alone."""
+    model, random = bpe.BpeModel(tokenizer_file("word_bpe_49k.json").decode()), Random(3)
+    words = ["".join(random.choices(PARTS, k=random.randint(1, 6))).strip() or "x" for _ in range(2000)]
+    assert model._split_words(words) == [model._split_added(word) for word in words]
+    assert model._split_words(["a\x1cb"]) == [model._split_added("a\x1cb")]
+
+
 def test_words_are_forgotten_in_two_generations(tokenizer_file, monkeypatch):
     monkeypatch.setattr(bpe, "CACHE_WORDS", 50)
     model = bpe.BpeModel(tokenizer_file("word_bpe_49k.json").decode())
